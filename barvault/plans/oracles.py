@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query under ``barvault/sql``.
+"""Reference SQL for DuckDB, one file per query beside the plans in ``barvault/plans``.
 
 Each file states what its query returns over the raw input tables, registered
 as views under their own names. The tests run both and compare.
@@ -11,7 +11,7 @@ from importlib import resources
 
 def reference_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for every query that has a ``.sql`` file."""
-    folder = resources.files("barvault") / "sql"
+    folder = resources.files("barvault") / "plans"
     return {
         entry.name.removesuffix(".sql"): entry.read_text()
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)
