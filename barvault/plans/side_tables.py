@@ -28,7 +28,7 @@ def metafile_rows(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame
     return metafiles.checked_metafile(manifest, lines, kind)
 
 
-def load_listing(store: BarStore, lines: DataFrame) -> DataFrame:
+def store_listing(store: BarStore, lines: DataFrame) -> DataFrame:
     """Store each asset type's valid listing, replacing that asset type only.
 
     Returns the per-asset-type status ``(asset_type, rows, malformed, valid)``;
@@ -67,17 +67,17 @@ def load_contract_dates(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_snapshot("contract_dates", CONTRACT_DATES_SCHEMA).select("ticker", "date", "contract")
 
 
-def load_listings(spark: SparkSession, folder: str) -> DataFrame:
+def load_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Parse and store every asset type's listing; the stored rows, read back."""
     store = BarStore(spark, work_folder(spark, "load-listing"))
-    load_listing(store, tables.listing_lines(spark, folder))
+    store_listing(store, tables.listing_lines(spark, folder))
     return store.read_snapshot("listing", LISTING_SCHEMA).select(*LISTING_COLUMNS)
 
 
 def listing_union(spark: SparkSession, folder: str, ticker: str | None = "KRVX") -> DataFrame:
     """Stored listings of all asset types together, optionally one exact bare symbol."""
     store = BarStore(spark, work_folder(spark, "listing-union"))
-    load_listing(store, tables.listing_lines(spark, folder))
+    store_listing(store, tables.listing_lines(spark, folder))
     rows = store.listing().select(*LISTING_COLUMNS)
     return rows.filter(F.col("ticker") == ticker) if ticker is not None else rows
 
