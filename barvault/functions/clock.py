@@ -24,16 +24,12 @@ def zone_of(asset_type: Column) -> Column:
 
 
 def utc_ntz_to_instant(utc_wall: Column) -> Column:
-    """Turn a naive UTC wall-clock value into a ``TIMESTAMP`` instant."""
-    return F.try_make_timestamp(
-        F.year(utc_wall),
-        F.month(utc_wall),
-        F.dayofmonth(utc_wall),
-        F.hour(utc_wall),
-        F.minute(utc_wall),
-        F.second(utc_wall),
-        F.lit(UTC),
-    )
+    """Turn a naive UTC wall-clock value into a ``TIMESTAMP`` instant.
+
+    The naive value is written as text with an explicit "Z" offset and parsed
+    back, which never consults the session zone and references its input once.
+    """
+    return F.to_timestamp(F.concat(utc_wall.cast("string"), F.lit("Z")))
 
 
 def instant_to_utc_ntz(ts: Column) -> Column:

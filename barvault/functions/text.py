@@ -20,6 +20,14 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 WHOLE_PATTERN = r"^[+-]?\d+(\.0+)?$"
 
 
+def line_pattern(width: int) -> str:
+    """Whole-line pattern of a sound bar line with ``width`` fields: stamp, 4 prices, whole numbers."""
+    decimal = DECIMAL_PATTERN[1:-1]
+    whole = WHOLE_PATTERN[1:-1]
+    tail = "".join(f",{whole}" for _ in range(max(width - 5, 0)))
+    return rf"^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(,{decimal}){{4}}{tail}$"
+
+
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (lines may end in CRLF or LF)."""
     return F.regexp_replace(line, "\r$", "")

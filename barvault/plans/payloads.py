@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.functions.clock import wall_to_instant
+from barvault.functions.clock import with_instant
 from barvault.functions.frames import work_folder
 from barvault.functions.names import member_ticker
 from barvault.functions.text import stamp_to_naive
@@ -54,24 +54,27 @@ def member_tickers(spark: SparkSession, folder: str) -> DataFrame:
 def dst_edge_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bars stamped 01:00-03:00 on a New York clock-change day, with the instant each became.
 
-    A clock-change day is one whose UTC offset at local midnight differs from
-    the one at 04:00; the window is checked on the naive stamp text.
+    The stamp's clock text selects candidates first; a clock-change day is one
+    whose UTC offset at local midnight differs from the one at 04:00.
     """
     classified = payload.classified_lines(*_inputs(spark, folder))
-    sound = classified.filter(
+    stamp = F.get(F.col("fields"), 0)
+    clock = F.substring(stamp, 12, 8)
+    candidates = classified.filter(
         F.col("is_content")
         & F.col("reason").isNull()
         & F.col("asset_type").isNotNull()
         & (F.col("asset_type") != "crypto")
-    ).select("archive_id", "member", "line_no", F.get(F.col("fields"), 0).alias("stamp"))
-    naive = stamp_to_naive(F.col("stamp"))
-    midnight = F.make_timestamp_ntz(F.year(naive), F.month(naive), F.dayofmonth(naive), F.lit(0), F.lit(0), F.lit(0))
-    four = midnight + F.expr("INTERVAL 4 HOURS")
-    elapsed = F.unix_micros(wall_to_instant(four, NEW_YORK)) - F.unix_micros(wall_to_instant(midnight, NEW_YORK))
-    clock = F.substring(F.col("stamp"), 12, 8)
-    return sound.filter(
-        (elapsed != F.lit(4 * 3600 * 1_000_000)) & (clock >= "01:00:00") & (clock < "03:00:00")
-    ).select("archive_id", "member", "line_no", "stamp", wall_to_instant(naive, NEW_YORK).alias("ts"))
+        & (clock >= "01:00:00")
+        & (clock < "03:00:00")
+    ).select("archive_id", "member", "line_no", stamp.alias("stamp"))
+    naive = candidates.withColumn("_naive", stamp_to_naive(F.col("stamp"))).withColumn(
+        "_midnight", F.to_timestamp_ntz(F.substring(F.col("stamp"), 1, 10))
+    )
+    naive = naive.withColumn("_four", F.col("_midnight") + F.expr("INTERVAL 4 HOURS"))
+    timed = with_instant(with_instant(with_instant(naive, "_naive", NEW_YORK, "ts"), "_midnight", NEW_YORK, "_m"), "_four", NEW_YORK, "_f")
+    elapsed = F.unix_seconds(F.col("_f")) - F.unix_seconds(F.col("_m"))
+    return timed.filter(elapsed != 4 * 3600).select("archive_id", "member", "line_no", "stamp", "ts")
 
 
 def arriving_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barvault.functions.clock import with_instant, zone_of
 from barvault.functions.frames import broadcast_if_small
 from barvault.functions.names import bar_member_ticker, is_note_or_sidecar
-from barvault.functions.text import is_decimal, is_whole, split_fields, stamp_to_naive, strip_cr, to_double, to_long
+from barvault.functions.text import is_decimal, is_whole, line_pattern, split_fields, stamp_to_naive, strip_cr, to_long
 from barvault.model import BAR_COLUMNS, KEY
 from barvault.sources.tables import bar_archives
 
@@ -87,8 +87,12 @@ def payload_width(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def damage_reason(fields, nfields, width):
-    """First reason a line fails: field count, stamp, then number formats; null if sound."""
+def damage_reason(fields, nfields, width, text=None, naive=None):
+    """First reason a line fails: field count, stamp, then number formats; null if sound.
+
+    With ``text`` and ``naive`` (the parsed stamp) given, one whole-line
+    pattern per width settles the common sound case before any per-field check.
+    """
     price_bad = ~(
         is_decimal(F.get(fields, 1))
         & is_decimal(F.get(fields, 2))
@@ -97,11 +101,13 @@ def damage_reason(fields, nfields, width):
     )
     volume_bad = (width >= 6) & ~is_whole(F.get(fields, 5))
     interest_bad = (width >= 7) & ~is_whole(F.get(fields, 6))
-    return (
-        F.when(nfields != width, F.lit("width"))
-        .when(stamp_to_naive(F.get(fields, 0)).isNull(), F.lit("stamp"))
-        .when(price_bad | volume_bad | interest_bad, F.lit("number"))
-    )
+    stamp = naive if naive is not None else stamp_to_naive(F.get(fields, 0))
+    reason = F.when(nfields != width, F.lit("width"))
+    if text is not None:
+        shape = F.when(width == 5, text.rlike(line_pattern(5)))
+        shape = shape.when(width == 6, text.rlike(line_pattern(6))).when(width == 7, text.rlike(line_pattern(7)))
+        reason = reason.when(F.coalesce(shape, F.lit(False)) & stamp.isNotNull(), F.lit(None).cast("string"))
+    return reason.when(stamp.isNull(), F.lit("stamp")).when(price_bad | volume_bad | interest_bad, F.lit("number"))
 
 
 def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -111,9 +117,11 @@ def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     tagged = member_lines(lines, manifest)
     widths = F.broadcast(archive_widths(tagged, manifest))
-    with_width = tagged.join(widths, "archive_id")
-    reason = F.when(F.col("is_content"), damage_reason(F.col("fields"), F.col("nfields"), F.col("width")))
-    return with_width.withColumn("reason", reason)
+    with_width = tagged.join(widths, "archive_id").withColumn(
+        "_naive", F.when(F.col("is_content"), stamp_to_naive(F.get(F.col("fields"), 0)))
+    )
+    reason = damage_reason(F.col("fields"), F.col("nfields"), F.col("width"), F.col("text"), F.col("_naive"))
+    return with_width.withColumn("reason", F.when(F.col("is_content"), reason))
 
 
 def damaged_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -134,14 +142,15 @@ def bars_from_fields(classified: DataFrame) -> DataFrame:
     width = F.col("width")
     sound = classified.filter(
         F.col("is_content") & F.col("reason").isNull() & F.col("asset_type").isNotNull()
-    ).withColumn("_naive", stamp_to_naive(F.get(fields, 0)))
+    )
     timed = with_instant(sound, "_naive", zone_of(F.col("asset_type")), "ts")
+    # Sound lines matched their patterns already, so plain casts are exact.
     return timed.select(
         "ts",
-        to_double(F.get(fields, 1)).alias("open"),
-        to_double(F.get(fields, 2)).alias("high"),
-        to_double(F.get(fields, 3)).alias("low"),
-        to_double(F.get(fields, 4)).alias("close"),
+        F.get(fields, 1).try_cast("double").alias("open"),
+        F.get(fields, 2).try_cast("double").alias("high"),
+        F.get(fields, 3).try_cast("double").alias("low"),
+        F.get(fields, 4).try_cast("double").alias("close"),
         F.when(width >= 6, to_long(F.get(fields, 5))).alias("volume"),
         F.when(width >= 7, to_long(F.get(fields, 6))).alias("open_interest"),
         *KEY,
