@@ -31,54 +31,66 @@ def archive_tags(manifest: DataFrame) -> DataFrame:
     return broadcast_if_small(tags)
 
 
+def _kept_lines(lines: DataFrame, tags: DataFrame) -> DataFrame:
+    """Raw lines of bar archives, notes ("_*") and sidecars ("._*") dropped; copies still in."""
+    return lines.join(tags.select("archive_id"), "archive_id", "left_semi").filter(
+        ~is_note_or_sidecar(F.col("member"))
+    )
+
+
+def _with_fields(df: DataFrame) -> DataFrame:
+    text = strip_cr(F.col("line"))
+    return (
+        df.withColumn("text", text)
+        .withColumn("is_content", F.coalesce(F.col("text") != "", F.lit(False)))
+        .withColumn("fields", F.when(F.col("is_content"), split_fields(F.col("text"))))
+        .withColumn("nfields", F.size(F.col("fields")))
+    )
+
+
 def member_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of bar archive members, each (archive_id, member, line_no) once.
 
     Notes ("_*") and sidecars ("._*") are dropped before the de-duplicating
     shuffle. Adds the archive's tags, the member's ticker, ``text`` (the line
     less a trailing CR; null on the empty-member marker), ``is_content`` (text
-    is not empty) and ``nfields`` (its comma-separated field count).
+    is not empty), ``fields`` and ``nfields`` (its comma-separated field count).
     """
     tags = archive_tags(manifest)
-    kept = lines.join(tags.select("archive_id"), "archive_id", "left_semi").filter(
-        ~is_note_or_sidecar(F.col("member"))
-    )
     # Copies agree on every column, so a plain distinct (a hash aggregate on
     # the row) de-duplicates without carrying the text through a sort.
-    unique = kept.distinct()
-    text = strip_cr(F.col("line"))
-    return (
-        unique.join(tags, "archive_id")
-        .withColumn("text", text)
-        .withColumn("is_content", F.coalesce(F.col("text") != "", F.lit(False)))
-        .withColumn("fields", F.when(F.col("is_content"), split_fields(F.col("text"))))
-        .withColumn("nfields", F.size(F.col("fields")))
-        .withColumn("ticker", bar_member_ticker(F.col("member")))
-    )
+    unique = _kept_lines(lines, tags).distinct()
+    return _with_fields(unique.join(tags, "archive_id")).withColumn("ticker", bar_member_ticker(F.col("member")))
+
+
+def width_votes(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``(archive_id, nfields, n)``: content lines per field count, each line key once.
+
+    Built from a narrow projection (keys and field count, no text), so the
+    vote's shuffle is small and does not depend on the row de-duplication.
+    """
+    narrow = _with_fields(_kept_lines(lines, archive_tags(manifest))).filter(F.col("is_content"))
+    keyed = narrow.select("archive_id", "member", "line_no", "nfields").distinct()
+    return keyed.groupBy("archive_id", "nfields").agg(F.count(F.lit(1)).alias("n"))
 
 
-def archive_widths(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def archive_widths(votes: DataFrame, manifest: DataFrame) -> DataFrame:
     """``(archive_id, width)`` for every bar archive: the most common field count.
 
     Ties go to the smaller count; an archive without a non-empty line gets 6.
-    The vote is a partial aggregate, so no archive's lines meet in one task.
     """
-    votes = (
-        lines.filter(F.col("is_content"))
-        .groupBy("archive_id", "nfields")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("archive_id")
-        .agg(F.max_by("nfields", F.struct(F.col("n"), -F.col("nfields"))).alias("width"))
+    winners = votes.groupBy("archive_id").agg(
+        F.max_by("nfields", F.struct(F.col("n"), -F.col("nfields"))).alias("width")
     )
     every = bar_archives(manifest).select("archive_id")
-    return every.join(votes, "archive_id", "left").select(
+    return every.join(winners, "archive_id", "left").select(
         "archive_id", F.coalesce(F.col("width"), F.lit(DEFAULT_WIDTH)).cast("int").alias("width")
     )
 
 
 def payload_width(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Width per bar archive and whether it carries volume and open interest."""
-    widths = archive_widths(member_lines(lines, manifest), manifest)
+    widths = archive_widths(width_votes(lines, manifest), manifest)
     return widths.select(
         "archive_id",
         "width",
@@ -116,7 +128,7 @@ def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     Empty lines and empty-member markers are never damaged.
     """
     tagged = member_lines(lines, manifest)
-    widths = F.broadcast(archive_widths(tagged, manifest))
+    widths = F.broadcast(archive_widths(width_votes(lines, manifest), manifest))
     with_width = tagged.join(widths, "archive_id").withColumn(
         "_naive", F.when(F.col("is_content"), stamp_to_naive(F.get(F.col("fields"), 0)))
     )
