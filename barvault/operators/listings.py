@@ -125,3 +125,34 @@ def listed_without_bars(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """Listed symbols of an asset type with no stored series under that bare symbol."""
     held = stored_symbols(bars).select("asset_type", F.col("symbol").alias("ticker")).distinct()
     return listing.select("asset_type", "ticker").distinct().join(held, ["asset_type", "ticker"], "left_anti")
+
+
+def listing_coverage(bars: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per stored series: bars, bars some listed holder covers, and bars with several holders.
+
+    Bars are first counted per series and New York date (a partial
+    aggregate), holders are counted per symbol and date on those days only,
+    and the two meet on an equi-join, so no bar is paired with a holder.
+    """
+    per_day = bars.groupBy(*KEY, new_york_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = per_day.select("asset_type", bare_symbol(F.col("ticker")).alias("symbol"), "day").distinct()
+    holders = broadcast_if_small(
+        listing.select(*LISTING_COLUMNS).distinct().select(
+            F.col("asset_type").alias("l_type"), F.col("ticker").alias("l_symbol"), "start_date", "end_date"
+        )
+    )
+    held = days.join(
+        holders,
+        (days.asset_type == holders.l_type)
+        & (days.symbol == holders.l_symbol)
+        & (days.day >= holders.start_date)
+        & (days.day <= holders.end_date),
+    ).groupBy("asset_type", "symbol", "day").agg(F.count(F.lit(1)).alias("holders"))
+    keyed = per_day.withColumn("symbol", bare_symbol(F.col("ticker")))
+    joined = keyed.join(held, ["asset_type", "symbol", "day"], "left")
+    holders_n = F.coalesce(F.col("holders"), F.lit(0))
+    return joined.groupBy(*KEY).agg(
+        F.sum("n").alias("bars"),
+        F.sum(F.when(holders_n >= 1, F.col("n")).otherwise(0)).alias("covered"),
+        F.sum(F.when(holders_n > 1, F.col("n")).otherwise(0)).alias("ambiguous"),
+    ).withColumn("covered_share", F.col("covered") / F.col("bars"))

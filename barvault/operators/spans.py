@@ -199,3 +199,22 @@ def due_slices(manifest: DataFrame, bars: DataFrame, updates: DataFrame, refresh
     return dated.select(
         "archive_id", status.alias("status"), F.when(is_bars, F.col("newest_ts")).alias("newest_ts")
     )
+
+
+def series_staleness(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per stored series: New York date of its newest bar, the vendor's last update, days behind.
+
+    ``status`` is ``current`` when the newest bar's date reaches the update,
+    ``stale`` when it does not, and ``unknown`` when the vendor states no date.
+    """
+    newest = bars.groupBy(*KEY).agg(F.max("ts").alias("last_ts"))
+    dated = newest.join(F.broadcast(updates.select("asset_type", "last_update")), "asset_type", "left").withColumn(
+        "last_date", new_york_date(F.col("last_ts"))
+    )
+    behind = F.greatest(F.datediff(F.col("last_update"), F.col("last_date")), F.lit(0))
+    status = (
+        F.when(F.col("last_update").isNull(), F.lit("unknown"))
+        .when(F.col("last_date") >= F.col("last_update"), F.lit("current"))
+        .otherwise(F.lit("stale"))
+    )
+    return dated.select(*KEY, "last_ts", "last_date", "last_update", behind.alias("days_behind"), status.alias("status"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barvault.model import BAR_COLUMNS
-from barvault.operators import adjust, analytics, futures, listings, resample, selection
+from barvault.operators import adjust, analytics, futures, listings, resample, selection, spans
 from barvault.plans.side_tables import metafile_rows
 from barvault.sources import listing, tables
 
@@ -130,3 +130,13 @@ def unlisted_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def listed_without_bars(spark: SparkSession, folder: str) -> DataFrame:
     return listings.listed_without_bars(_bars(spark, folder), _listing(spark, folder))
+
+
+def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored series, how many bars a listed holder covers and how many have several."""
+    return listings.listing_coverage(_bars(spark, folder), _listing(spark, folder))
+
+
+def series_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored series, how far its newest bar lags the vendor's last update."""
+    return spans.series_staleness(_bars(spark, folder), tables.source_updates(spark, folder))
