@@ -5,7 +5,8 @@
 line; ``listing_lines`` the served ticker listings; ``stored_bars`` a bar table
 already held; ``source_updates`` the vendor's last update per asset type.
 Manifest and line tables may carry exact copies of a row; the readers here
-remove them on their natural keys.
+remove them with a plain ``distinct`` (a hash aggregate), which equals a
+de-duplication on their natural keys because copies agree on every column.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive manifest, one row per archive_id."""
-    return read_table(spark, folder, "archives").dropDuplicates(["archive_id"])
+    """The archive manifest, one row per archive_id (repeated rows are exact copies)."""
+    return read_table(spark, folder, "archives").distinct()
 
 
 def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +38,13 @@ def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metafile_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Metafile member lines, one row per (archive_id, member, line_no)."""
-    return read_table(spark, folder, "metafile_lines").dropDuplicates(LINE_KEY)
+    """Metafile member lines, one row per (archive_id, member, line_no) (copies are exact)."""
+    return read_table(spark, folder, "metafile_lines").distinct()
 
 
 def listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Served listing lines, one row per (asset_type, line_no)."""
-    return read_table(spark, folder, "listing_lines").dropDuplicates(["asset_type", "line_no"])
+    """Served listing lines, one row per (asset_type, line_no) (copies are exact)."""
+    return read_table(spark, folder, "listing_lines").distinct()
 
 
 def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
