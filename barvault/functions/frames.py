@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; stops counting past the limit."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Hint a broadcast of ``df`` when a size check (``small``) has passed."""
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side; otherwise leave it to the planner.
 
     Use for sides whose size is bounded by metadata (a manifest, a metafile, a
-    listing) rather than by bar volume. The count runs one small job.
+    listing) rather than by bar volume. The count runs one small job. Sides
+    bounded by a value domain (one row per asset type) or by a single row are
+    broadcast directly, with that bound stated where they are built.
     """
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    return broadcast_when(df, is_small(df, limit))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.clock import as_date, day_start, minute_of_day, new_york_date, new_york_wall
+from barvault.functions.frames import broadcast_if_small
 from barvault.model import NEW_YORK, SESSION_ASSET_TYPES, SESSION_CLOSE_MINUTE, SESSION_OPEN_MINUTE
 
 # Ticker sets larger than this are matched by a semi-join instead of IN.
@@ -41,7 +42,7 @@ def select_tickers(bars: DataFrame, tickers: str | Iterable[str] | None) -> Data
         return bars.filter(F.col("ticker").isin(wanted))
     spark = bars.sparkSession
     keys = spark.createDataFrame([(t,) for t in wanted], "ticker string")
-    return bars.join(F.broadcast(keys), "ticker", "left_semi")
+    return bars.join(broadcast_if_small(keys), "ticker", "left_semi")
 
 
 def day_bounds(start=None, end=None, zone: str = NEW_YORK) -> tuple[dt.datetime | None, dt.datetime | None]:
@@ -138,5 +139,6 @@ def period_slice(bars: DataFrame, period: str, as_of, letter: str | None = None)
         return upto
     day = new_york_date(F.col("ts"))
     latest = upto.groupBy("asset_type").agg(F.max(day).alias("_latest"))
+    # One latest day per asset type: bounded by the asset-type domain.
     keyed = upto.withColumn("_day", day).join(F.broadcast(latest), "asset_type")
     return keyed.filter(F.col("_day") == F.col("_latest")).select(*bars.columns)

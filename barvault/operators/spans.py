@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions.clock import new_york_date
+from barvault.functions.frames import broadcast_if_small
 from barvault.model import CATALOG_COLUMNS, KEY, RESTATED_ADJUSTMENTS
 from barvault.sources.tables import bar_archives
 
@@ -42,9 +43,7 @@ def arriving_spans(parsed: DataFrame) -> DataFrame:
 
 def named_series(named: DataFrame, manifest: DataFrame) -> DataFrame:
     """Series keys each bar archive names: its tags with each named ticker."""
-    tags = F.broadcast(
-        bar_archives(manifest).select("archive_id", "asset_type", "adjustment", "timeframe")
-    )
+    tags = broadcast_if_small(bar_archives(manifest).select("archive_id", "asset_type", "adjustment", "timeframe"))
     return named.join(tags, "archive_id").select("archive_id", *KEY)
 
 
@@ -166,28 +165,29 @@ def last_bar(catalog: DataFrame, asset_type=None, adjustment=None, timeframe=Non
 def due_slices(manifest: DataFrame, bars: DataFrame, updates: DataFrame, refresh: bool = False) -> DataFrame:
     """Which requested archive slices are due, and which the held bars already cover.
 
-    A bar archive's slice is its series tags and first letter (null: all
-    tickers). Its newest bar comes from a per-(series, first letter) maximum,
-    a partial aggregate with one row per slice.
+    A bar archive's slice is its series tags and a ticker prefix (its letter;
+    null: all tickers). Bars are folded to the newest instant per series (a
+    partial aggregate, one row per series), and slices pick their series by
+    tags and ``startswith``.
     """
-    by_letter = bars.groupBy(
-        "asset_type", "adjustment", "timeframe", F.substring("ticker", 1, 1).alias("initial")
-    ).agg(F.max("ts").alias("newest"))
+    newest_per_series = broadcast_if_small(bars.groupBy(*KEY).agg(F.max("ts").alias("newest")))
     slices = manifest.select(
         "archive_id", "kind", "asset_type", "adjustment", "timeframe", "letter", "is_delisted"
     )
+    held = newest_per_series
     matched = slices.join(
-        F.broadcast(by_letter),
+        held,
         (slices.kind == "bars")
-        & (slices.asset_type == by_letter.asset_type)
-        & (slices.adjustment == by_letter.adjustment)
-        & (slices.timeframe == by_letter.timeframe)
-        & (slices.letter.isNull() | (by_letter.initial == F.substring(slices.letter, 1, 1))),
+        & (slices.asset_type == held.asset_type)
+        & (slices.adjustment == held.adjustment)
+        & (slices.timeframe == held.timeframe)
+        & (slices.letter.isNull() | held.ticker.startswith(slices.letter)),
         "left",
     )
     newest = matched.groupBy(
-        slices.archive_id, slices.kind, slices.asset_type, slices.is_delisted, slices.letter
+        slices.archive_id, slices.kind, slices.asset_type, slices.is_delisted
     ).agg(F.max("newest").alias("newest_ts"))
+    # One update per asset type: bounded by the asset-type domain.
     dated = newest.join(F.broadcast(updates.select("asset_type", "last_update")), "asset_type", "left")
     is_bars = F.col("kind") == "bars"
     status = (
@@ -208,6 +208,8 @@ def series_staleness(bars: DataFrame, updates: DataFrame) -> DataFrame:
     ``stale`` when it does not, and ``unknown`` when the vendor states no date.
     """
     newest = bars.groupBy(*KEY).agg(F.max("ts").alias("last_ts"))
+    # One update per asset type: bounded by the asset-type domain.
+    # One update per asset type: bounded by the asset-type domain.
     dated = newest.join(F.broadcast(updates.select("asset_type", "last_update")), "asset_type", "left").withColumn(
         "last_date", new_york_date(F.col("last_ts"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.functions.clock import with_instant
-from barvault.functions.frames import work_folder
+from barvault.functions.frames import broadcast_if_small, work_folder
 from barvault.functions.names import member_ticker
 from barvault.functions.text import stamp_to_naive
 from barvault.model import NEW_YORK
@@ -46,7 +46,7 @@ def member_tickers(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(tables.metafile_lines(spark, folder).select("archive_id", "member"))
         .distinct()
     )
-    kinds = F.broadcast(tables.archives(spark, folder).select("archive_id", "kind"))
+    kinds = broadcast_if_small(tables.archives(spark, folder).select("archive_id", "kind"))
     joined = members.join(kinds, "archive_id", "left")
     return joined.select("archive_id", "member", "kind", member_ticker(F.col("member"), F.col("kind")).alias("ticker"))
 

@@ -38,6 +38,7 @@ def store_listing(store: BarStore, lines: DataFrame) -> DataFrame:
     parsed = listing.parse_listing_lines(lines).cache()
     status = listing.listing_status(parsed).cache()
     valid = status.filter(F.col("valid")).select("asset_type")
+    # Valid asset types: bounded by the asset-type domain.
     rows = parsed.join(F.broadcast(valid), "asset_type", "left_semi").select(*LISTING_COLUMNS)
     if valid.limit(1).count() > 0:
         store.write_snapshot("listing", rows, partition_by="asset_type", whole=False)

@@ -54,4 +54,5 @@ def valid_listing(lines: DataFrame) -> DataFrame:
     """Rows of every asset type whose listing is valid, in listing column order."""
     parsed = parse_listing_lines(lines)
     valid = listing_status(parsed).filter(F.col("valid")).select("asset_type")
+    # Valid asset types: bounded by the asset-type domain.
     return parsed.join(F.broadcast(valid), "asset_type", "left_semi").select(*LISTING_COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barvault.functions.frames import broadcast_if_small
 from barvault.functions.names import is_note_or_sidecar, metafile_member_ticker
 from barvault.functions.text import DATE_PATTERN, iso_to_date, split_fields, strip_cr, to_double
 
@@ -29,6 +30,7 @@ def latest_archive(manifest: DataFrame, kind: str) -> DataFrame:
 
 def metafile_text(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Non-blank lines of the newest ``kind`` archive's data members, with the ticker."""
+    # At most one row: the newest archive of the kind.
     newest = F.broadcast(latest_archive(manifest, kind))
     kept = lines.join(newest, "archive_id").filter(~is_note_or_sidecar(F.col("member")))
     text = strip_cr(F.col("line"))
@@ -92,7 +94,7 @@ def inferred_metafile_scan(
     selected = manifest.filter(F.col("kind") != "bars")
     if kind is not None:
         selected = selected.filter(F.col("kind") == kind)
-    kept = lines.join(F.broadcast(selected.select("archive_id")), "archive_id", "left_semi").filter(
+    kept = lines.join(broadcast_if_small(selected.select("archive_id")), "archive_id", "left_semi").filter(
         ~is_note_or_sidecar(F.col("member"))
     )
     text = kept.select("archive_id", "member", "line_no", strip_cr(F.col("line")).alias("line")).filter(

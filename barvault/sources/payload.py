@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.clock import with_instant, zone_of
-from barvault.functions.frames import broadcast_if_small
+from barvault.functions.frames import broadcast_if_small, broadcast_when, is_small
 from barvault.functions.names import bar_member_ticker, is_note_or_sidecar
 from barvault.functions.text import is_decimal, is_whole, line_pattern, split_fields, stamp_to_naive, strip_cr, to_long
 from barvault.model import BAR_COLUMNS, KEY
@@ -128,7 +128,8 @@ def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     Empty lines and empty-member markers are never damaged.
     """
     tagged = member_lines(lines, manifest)
-    widths = F.broadcast(archive_widths(width_votes(lines, manifest), manifest))
+    # One width per bar archive: as small as the manifest, which is checked.
+    widths = broadcast_when(archive_widths(width_votes(lines, manifest), manifest), is_small(bar_archives(manifest)))
     with_width = tagged.join(widths, "archive_id").withColumn(
         "_naive", F.when(F.col("is_content"), stamp_to_naive(F.get(F.col("fields"), 0)))
     )

@@ -102,3 +102,30 @@ def test_reads_prune_partitions_and_push_ts(two_tickers, capsys):
     assert "PartitionFilters" in plan and "ticker" in plan
     assert "PushedFilters" in plan and "GreaterThanOrEqual(ts" in plan
     assert df.count() == 2
+
+
+def test_due_slices(spark):
+    from barvault.model import BARS_SCHEMA
+    from barvault.operators.spans import due_slices
+    from tests.builders import MANIFEST_SCHEMA
+
+    def bar(ticker, day):
+        ts = dt.datetime.combine(day, dt.time(21), tzinfo=dt.timezone.utc)
+        return (ts, 1.0, 1.0, 1.0, 1.0, 1, None, "stock", "UNADJUSTED", "1day", ticker)
+
+    bars = spark.createDataFrame([bar("AAA", dt.date(2026, 1, 30)), bar("BBB", dt.date(2025, 6, 1))], BARS_SCHEMA)
+    manifest = spark.createDataFrame(
+        [
+            archive(1, adjustment="UNADJUSTED", letter="A"),
+            archive(2, adjustment="UNADJUSTED", letter="B"),
+            archive(3, adjustment="UNADJUSTED", letter="C"),
+            archive(4, adjustment="UNADJUSTED", letter="A", delisted=True),
+            archive(5, kind="splits"),
+        ],
+        MANIFEST_SCHEMA,
+    )
+    updates = spark.createDataFrame([("stock", dt.date(2026, 1, 30))], "asset_type string, last_update date")
+    status = {r.archive_id: r.status for r in due_slices(manifest, bars, updates).collect()}
+    assert status == {1: "current", 2: "stale", 3: "missing", 4: "due", 5: "due"}
+    refreshed = {r.archive_id: r.status for r in due_slices(manifest, bars, updates, refresh=True).collect()}
+    assert set(refreshed.values()) == {"due"}
