@@ -153,3 +153,20 @@ def test_ingest_one_archive_verdicts(spark):
         "DDD": ("empty", "filed", 0),
     }
     assert store.bars(tickers="BBB").count() == 6
+
+
+def test_current_slices_are_skipped(spark):
+    store = new_store(spark, "test-skip-current")
+    first = sweep_one(spark, store, archive(81, adjustment="UNADJUSTED", letter="A"),
+                      [(81, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 5))])
+    assert first.outcome == "filed"
+    manifest, lines = frames(
+        spark,
+        [archive(82, adjustment="UNADJUSTED", letter="A"), archive(83, adjustment="UNADJUSTED", letter="B")],
+        member(82, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 6))
+        + member(83, "BBB_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 2)),
+    )
+    updates = spark.createDataFrame([("stock", dt.date(2020, 1, 5))], "asset_type string, last_update date")
+    outcomes = {r.archive_id: r.outcome for r in ingest_sweep(store, lines, manifest, updates=updates).collect()}
+    assert outcomes == {82: "skipped_current", 83: "filed"}
+    assert store.bars(tickers="AAA").count() == 5
