@@ -129,3 +129,25 @@ def test_due_slices(spark):
     assert status == {1: "current", 2: "stale", 3: "missing", 4: "due", 5: "due"}
     refreshed = {r.archive_id: r.status for r in due_slices(manifest, bars, updates, refresh=True).collect()}
     assert set(refreshed.values()) == {"due"}
+
+
+def test_period_slices(spark, odd):
+    from barvault.functions.clock import new_york_date
+    from barvault.operators.selection import period_slice
+    from barvault.sources import tables
+
+    bars = tables.stored_bars(spark, odd)
+    as_of = dt.date(2024, 6, 12)
+    days = bars.withColumn("d", new_york_date(F.col("ts")))
+
+    def count(period):
+        return period_slice(bars, period, as_of).count()
+
+    assert count("week") == days.filter((F.col("d") >= dt.date(2024, 6, 10)) & (F.col("d") <= as_of)).count()
+    assert count("month") == days.filter((F.col("d") >= dt.date(2024, 6, 1)) & (F.col("d") <= as_of)).count()
+    assert count("full") == days.filter(F.col("d") <= as_of).count()
+    latest = {r.asset_type: r.m for r in days.filter(F.col("d") <= as_of).groupBy("asset_type").agg(F.max("d").alias("m")).collect()}
+    expected = sum(days.filter((F.col("asset_type") == a) & (F.col("d") == m)).count() for a, m in latest.items())
+    assert count("day") == expected
+    with pytest.raises(ValueError):
+        period_slice(bars, "year", as_of)
