@@ -8,6 +8,11 @@
     root/splits/  root/dividends/  root/contract_dates/   snapshots, replaced whole
     root/journal/                         one row per archive a sweep has finished
 
+A store may sit on a read-only *base*: a held bar table in any layout (for
+example the table a store is migrated from). Nothing is copied from it; a
+series filed into the store shadows the base's rows of that series, found by an
+anti-join on the small table of filed series keys.
+
 Bars are ZSTD Parquet with ``TIMESTAMP_MICROS`` stamps, range-partitioned by
 series and time before the write so a hot series spreads over many tasks and
 every file holds one contiguous, sorted stretch of one series. Replacing a
@@ -25,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from barvault.functions.frames import broadcast_if_small
 from barvault.model import BAR_COLUMNS, BARS_SCHEMA, CATALOG_COLUMNS, CATALOG_SCHEMA, KEY, LISTING_SCHEMA
 from barvault.operators.selection import check_session, read_bars
 from barvault.operators.spans import catalog_upsert, rebuild_catalog
@@ -65,9 +71,10 @@ def micros_timestamps(spark: SparkSession):
 class BarStore:
     """A bar store rooted at ``root`` (any Hadoop-compatible path)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.select(*BAR_COLUMNS) if base is not None else None
         self._catalog_version: int | None = None
 
     def path(self, table: str) -> str:
@@ -87,13 +94,24 @@ class BarStore:
                 return None
             raise
 
-    def all_bars(self) -> DataFrame:
-        """Every stored bar as the 11 store columns; typed and empty before any ingest."""
-        df = self._read("bars", BARS_SCHEMA)
+    def filed_bars(self, prefix: str | None = None) -> DataFrame:
+        """Bars filed into this store's own tree (under a directory prefix, if given)."""
+        df = self._read("bars", BARS_SCHEMA, prefix)
         if df is None:
             return self.spark.createDataFrame([], BARS_SCHEMA)
         return df.select(*BAR_COLUMNS)
 
+    def _overlay(self, filed: DataFrame) -> DataFrame:
+        """Base rows of series never filed here, then the filed rows."""
+        if self.base is None:
+            return filed
+        filed_keys = broadcast_if_small(filed.select(*KEY).distinct())
+        return self.base.join(filed_keys, KEY, "left_anti").select(*BAR_COLUMNS).unionByName(filed)
+
+    def all_bars(self) -> DataFrame:
+        """Every stored bar as the 11 store columns; typed and empty before any ingest."""
+        return self._overlay(self.filed_bars())
+
     def bars(
         self,
         asset_type=None,
@@ -116,10 +134,8 @@ class BarStore:
             if value is None:
                 break
             prefix.append(f"{column}={value}")
-        df = self._read("bars", BARS_SCHEMA, "/".join(prefix) or None)
-        if df is None:
-            df = self.spark.createDataFrame([], BARS_SCHEMA)
-        return read_bars(df.select(*BAR_COLUMNS), asset_type, adjustment, timeframe, tickers, start, end, hours)
+        df = self._overlay(self.filed_bars("/".join(prefix) or None))
+        return read_bars(df, asset_type, adjustment, timeframe, tickers, start, end, hours)
 
     # ----------------------------------------------------------------- writes
 
@@ -211,7 +227,15 @@ class BarStore:
         entries.select(*JOURNAL_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("journal"))
 
     def seed(self, bars: DataFrame) -> None:
-        """Load a held bar table into an empty store and publish its catalog."""
+        """Put a held bar table under an empty store as its base and publish its catalog.
+
+        The rows stay where they are; only the catalog (one row per series) is written.
+        """
+        self.base = bars.select(*BAR_COLUMNS)
+        self.publish_catalog(rebuild_catalog(self.base))
+
+    def copy_in(self, bars: DataFrame) -> None:
+        """Load a held bar table into the store's own tree and publish the catalog."""
         self.write_bars(bars)
         self.publish_catalog(rebuild_catalog(self.all_bars()))
 

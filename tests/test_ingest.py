@@ -170,3 +170,31 @@ def test_current_slices_are_skipped(spark):
     outcomes = {r.archive_id: r.outcome for r in ingest_sweep(store, lines, manifest, updates=updates).collect()}
     assert outcomes == {82: "skipped_current", 83: "filed"}
     assert store.bars(tickers="AAA").count() == 5
+
+
+def test_filing_over_a_base_table(spark):
+    from barvault.model import BARS_SCHEMA
+
+    def bar(ticker, day, close):
+        ts = dt.datetime.combine(day, dt.time(21), tzinfo=UTC)
+        return (ts, 1.0, 2.0, 0.5, close, 100, None, "stock", "UNADJUSTED", "1day", ticker)
+
+    held = [bar("AAA", dt.date(2020, 1, d), 9.0) for d in range(1, 6)] + [bar("BBB", dt.date(2020, 1, 1), 9.0)] * 2
+    store = BarStore(spark, work_folder(spark, "test-base"))
+    store.seed(spark.createDataFrame(held, BARS_SCHEMA))
+    assert store.all_bars().count() == 7 and span(store, "AAA")[2] == 5
+
+    extended = sweep_one(spark, store, archive(91, adjustment="UNADJUSTED"),
+                         [(91, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 6))])
+    assert extended.outcome == "filed"
+    aaa = store.bars(asset_type="stock", adjustment="UNADJUSTED", timeframe="1day", tickers="AAA").collect()
+    assert len(aaa) == 6 and {r.close for r in aaa} == {1.5}
+    assert store.bars(tickers="BBB").count() == 2
+    assert span(store, "AAA") == (dt.date(2020, 1, 1), dt.date(2020, 1, 6), 6)
+    before = snapshot(store)
+    refused = sweep_one(spark, store, archive(92, adjustment="UNADJUSTED"),
+                        [(92, "BBB_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2019, 12, 1), 3))])
+    assert refused.outcome == "refused_conflict"
+    assert snapshot(store) == before
+    rebuilt = sorted(tuple(r) for r in rebuild_catalog(store.all_bars()).collect())
+    assert sorted(tuple(r) for r in store.catalog().collect()) == rebuilt
