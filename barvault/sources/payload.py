@@ -48,7 +48,7 @@ def _with_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def member_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def member_lines(lines: DataFrame, manifest: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     """Lines of bar archive members, each (archive_id, member, line_no) once.
 
     Notes ("_*") and sidecars ("._*") are dropped before the de-duplicating
@@ -56,20 +56,21 @@ def member_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     less a trailing CR; null on the empty-member marker), ``is_content`` (text
     is not empty), ``fields`` and ``nfields`` (its comma-separated field count).
     """
-    tags = archive_tags(manifest)
+    tags = tags if tags is not None else archive_tags(manifest)
     # Copies agree on every column, so a plain distinct (a hash aggregate on
     # the row) de-duplicates without carrying the text through a sort.
     unique = _kept_lines(lines, tags).distinct()
     return _with_fields(unique.join(tags, "archive_id")).withColumn("ticker", bar_member_ticker(F.col("member")))
 
 
-def width_votes(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def width_votes(lines: DataFrame, manifest: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     """``(archive_id, nfields, n)``: content lines per field count, each line key once.
 
     Built from a narrow projection (keys and field count, no text), so the
     vote's shuffle is small and does not depend on the row de-duplication.
     """
-    narrow = _with_fields(_kept_lines(lines, archive_tags(manifest))).filter(F.col("is_content"))
+    tags = tags if tags is not None else archive_tags(manifest)
+    narrow = _with_fields(_kept_lines(lines, tags)).filter(F.col("is_content"))
     keyed = narrow.select("archive_id", "member", "line_no", "nfields").distinct()
     return keyed.groupBy("archive_id", "nfields").agg(F.count(F.lit(1)).alias("n"))
 
@@ -127,9 +128,12 @@ def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Empty lines and empty-member markers are never damaged.
     """
-    tagged = member_lines(lines, manifest)
+    tags = bar_archives(manifest).select("archive_id", "asset_type", "adjustment", "timeframe")
+    small = is_small(tags)
+    tags = broadcast_when(tags, small)
+    tagged = member_lines(lines, manifest, tags)
     # One width per bar archive: as small as the manifest, which is checked.
-    widths = broadcast_when(archive_widths(width_votes(lines, manifest), manifest), is_small(bar_archives(manifest)))
+    widths = broadcast_when(archive_widths(width_votes(lines, manifest, tags), manifest), small)
     with_width = tagged.join(widths, "archive_id").withColumn(
         "_naive", F.when(F.col("is_content"), stamp_to_naive(F.get(F.col("fields"), 0)))
     )
