@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from barvault.functions.clock import new_york_date
 from barvault.functions.frames import broadcast_if_small
-from barvault.model import BAR_COLUMNS
 
 MODES = {"ratio": "contin_adj_ratio", "absolute": "contin_adj_absolute", "unadjusted": "contin_UNadj"}
 
