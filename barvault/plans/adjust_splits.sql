@@ -1,4 +1,4 @@
--- adjust_splits: reference answer in DuckDB SQL over the raw input tables.
+-- adjust_splits: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH latest_splits AS (
     SELECT archive_id FROM archives WHERE kind = 'splits'
     ORDER BY fetched_at DESC, archive_id DESC LIMIT 1

@@ -1,4 +1,4 @@
--- asof_index_join: reference answer in DuckDB SQL over the raw input tables.
+-- asof_index_join: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH idx_name AS (
     SELECT ticker FROM stored_bars WHERE asset_type = 'index' AND timeframe = '1min'
     GROUP BY ticker ORDER BY count(*) DESC, ticker COLLATE "C" LIMIT 1

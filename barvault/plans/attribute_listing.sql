@@ -1,4 +1,4 @@
--- attribute_listing: reference answer in DuckDB SQL over the raw input tables.
+-- attribute_listing: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH listing_text AS (
     SELECT DISTINCT asset_type, line_no, regexp_replace(line, '\r$', '') AS text FROM listing_lines
 ),

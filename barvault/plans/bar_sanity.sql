@@ -1,4 +1,4 @@
--- bar_sanity: reference answer in DuckDB SQL over the raw input tables.
+-- bar_sanity: the expected result, stated in DuckDB SQL over the raw input tables.
 SELECT * FROM (
     SELECT ts, open, high, low, close, volume, open_interest, asset_type, adjustment, timeframe, ticker,
         CASE

@@ -1,4 +1,4 @@
--- catalog_after_sweep: reference answer in DuckDB SQL over the raw input tables.
+-- catalog_after_sweep: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH bar_archives AS (
     SELECT DISTINCT archive_id, asset_type, adjustment, timeframe FROM archives WHERE kind = 'bars'
 ),

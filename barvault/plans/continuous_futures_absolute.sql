@@ -1,4 +1,4 @@
--- continuous_futures_absolute: reference answer in DuckDB SQL over the raw input tables.
+-- continuous_futures_absolute: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH latest_contract_dates AS (
     SELECT archive_id FROM archives WHERE kind = 'contract_dates'
     ORDER BY fetched_at DESC, archive_id DESC LIMIT 1

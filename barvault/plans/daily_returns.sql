@@ -1,4 +1,4 @@
--- daily_returns: reference answer in DuckDB SQL over the raw input tables.
+-- daily_returns: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH daily AS (
     SELECT asset_type, adjustment, timeframe, ticker, ts, max(close) AS close
     FROM stored_bars WHERE timeframe = '1day' GROUP BY ALL

@@ -1,4 +1,4 @@
--- due_slices: reference answer in DuckDB SQL over the raw input tables.
+-- due_slices: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH a AS (SELECT DISTINCT archive_id, kind, asset_type, adjustment, timeframe, letter, is_delisted FROM archives),
 newest AS (
     SELECT a.archive_id,

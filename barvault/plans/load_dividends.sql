@@ -1,4 +1,4 @@
--- load_dividends: reference answer in DuckDB SQL over the raw input tables.
+-- load_dividends: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH latest_dividends AS (
     SELECT archive_id FROM archives WHERE kind = 'dividends'
     ORDER BY fetched_at DESC, archive_id DESC LIMIT 1

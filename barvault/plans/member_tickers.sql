@@ -1,4 +1,4 @@
--- member_tickers: reference answer in DuckDB SQL over the raw input tables.
+-- member_tickers: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH members AS (
     SELECT DISTINCT archive_id, member FROM payload_lines
     UNION

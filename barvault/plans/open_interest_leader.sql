@@ -1,4 +1,4 @@
--- open_interest_leader: reference answer in DuckDB SQL over the raw input tables.
+-- open_interest_leader: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH keyed AS (
     SELECT left(ticker, length(ticker) - 3) AS root, CAST(timezone('America/New_York', ts) AS DATE) AS date, ticker AS contract,
            open_interest, TRY_CAST(right(ticker, 2) AS INTEGER) AS yy,

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query beside the plans in ``barvault/plans``.
+"""Expected-result SQL for DuckDB, one file per query beside the plans in ``barvault/plans``.
 
 Each file states what its query returns over the raw input tables, registered
 as views under their own names. The tests run both and compare.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for every query that has a ``.sql`` file."""
     folder = resources.files("barvault") / "plans"
     return {

@@ -1,4 +1,4 @@
--- resample_bars: reference answer in DuckDB SQL over the raw input tables.
+-- resample_bars: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH keyed AS (
     SELECT *, date_trunc('hour', timezone(CASE WHEN asset_type = 'crypto' THEN 'UTC' ELSE 'America/New_York' END, ts)) AS bucket FROM stored_bars WHERE timeframe IN ('1min', '5min', '30min')
 )

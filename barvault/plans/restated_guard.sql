@@ -1,4 +1,4 @@
--- restated_guard: reference answer in DuckDB SQL over the raw input tables.
+-- restated_guard: the expected result, stated in DuckDB SQL over the raw input tables.
 SELECT DISTINCT archive_id, adjustment, period FROM archives
 WHERE kind = 'bars'
   AND adjustment IN ('adj_split', 'adj_splitdiv', 'contin_adj_ratio', 'contin_adj_absolute')

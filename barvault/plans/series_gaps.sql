@@ -1,4 +1,4 @@
--- series_gaps: reference answer in DuckDB SQL over the raw input tables.
+-- series_gaps: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH days AS (
     SELECT DISTINCT asset_type, adjustment, timeframe, ticker, CAST(timezone('America/New_York', ts) AS DATE) AS d
     FROM stored_bars WHERE timeframe = '1day' AND asset_type <> 'crypto'

@@ -1,4 +1,4 @@
--- series_staleness: reference answer in DuckDB SQL over the raw input tables.
+-- series_staleness: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH newest AS (
     SELECT asset_type, adjustment, timeframe, ticker, max(ts) AS last_ts FROM stored_bars GROUP BY ALL
 ),

@@ -1,4 +1,4 @@
--- session_volume_profile: reference answer in DuckDB SQL over the raw input tables.
+-- session_volume_profile: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH bars AS (
     SELECT ticker, CAST(timezone('America/New_York', ts) AS DATE) AS date,
            hour(timezone('America/New_York', ts)) * 60 + minute(timezone('America/New_York', ts)) AS minute, volume

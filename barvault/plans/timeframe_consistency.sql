@@ -1,4 +1,4 @@
--- timeframe_consistency: reference answer in DuckDB SQL over the raw input tables.
+-- timeframe_consistency: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH stored AS (
     SELECT asset_type, adjustment, ticker, CAST(timezone(CASE WHEN asset_type = 'crypto' THEN 'UTC' ELSE 'America/New_York' END, ts) AS DATE) AS date,
            max((close, high, low, volume)) AS s

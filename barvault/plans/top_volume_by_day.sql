@@ -1,4 +1,4 @@
--- top_volume_by_day: reference answer in DuckDB SQL over the raw input tables.
+-- top_volume_by_day: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH totals AS (
     SELECT CAST(timezone('America/New_York', ts) AS DATE) AS date, ticker, sum(volume)::BIGINT AS volume
     FROM stored_bars

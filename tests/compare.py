@@ -63,6 +63,6 @@ def assert_same(df, folder: str, sql: str, label: str = "") -> None:
     assert s_cols == d_cols, f"{label}: columns differ: {s_cols} vs {d_cols}"
     left = sorted((tuple(normal(v) for v in r) for r in s_rows), key=_sort_key)
     right = sorted((tuple(normal(v) for v in r) for r in d_rows), key=_sort_key)
-    assert len(left) == len(right), f"{label}: {len(left)} Spark rows vs {len(right)} reference rows"
+    assert len(left) == len(right), f"{label}: {len(left)} Spark rows vs {len(right)} expected rows"
     for a, b in zip(left, right):
         assert _close(a, b), f"{label}: first differing row\n spark: {a}\n   sql: {b}"
