@@ -1,4 +1,7 @@
-"""Small hand-built inputs: archive manifests, member lines, metafile and listing lines."""
+"""Small hand-built inputs: archive manifests, member lines, metafile and listing lines.
+
+All tickers, prices and dates here are made up for the tests; they are not market data.
+"""
 
 from __future__ import annotations
 

@@ -127,6 +127,7 @@ def test_refusals_before_parsing(spark):
     assert delisted.outcome == "filed"
     untagged = sweep_one(spark, store, archive(63, asset_type=None), [(63, "EEE_full_1day_adj_split.txt", good)])
     assert untagged.outcome == "refused_untagged"
+    # A made-up spliced line: one stamp cut off with a later bar run into it.
     spliced = good + ["2024-01-02 09:2024-01-05 10:00:00,10,11,9,10.5,7"]
     damaged = sweep_one(spark, store, archive(64), [(64, "FFF_full_1day_adj_split.txt", spliced)])
     assert damaged.outcome == "refused_damaged"

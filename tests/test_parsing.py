@@ -50,6 +50,8 @@ def test_line_endings_sidecars_and_empty_members(spark):
 
 
 def test_damage_reasons_in_order(spark):
+    # Deliberately damaged lines, made up for the test: a spliced stamp, a stamp
+    # cut to the hour, an impossible date, a bad price, a fractional volume, a short line.
     good = "2024-01-02 09:30:00,10,11,9,10.5,100"
     manifest, lines = frames(
         spark,

@@ -37,6 +37,7 @@ def test_metafiles_load_newest_archive(spark):
 
 
 def test_malformed_metafile_writes_nothing(spark):
+    # The second line is made up with an impossible month.
     store = BarStore(spark, work_folder(spark, "test-malformed"))
     manifest, lines = frames(spark, [archive(1, kind="splits")], member(1, "AAA.txt", ["2020-08-31,4", "2020-13-01,2"]))
     with pytest.raises(MalformedMetafile):
@@ -46,6 +47,8 @@ def test_malformed_metafile_writes_nothing(spark):
 
 
 def test_listing_rules(spark):
+    # Made-up listing rows: a header, a name with a comma, a delisted row without
+    # a name, a blank, a quoted name, a padded header, and a row missing its name.
     lines = spark.createDataFrame(
         [
             ("index", 1, "Ticker,Name,First Date,Last Date"),
