@@ -10,7 +10,7 @@ import argparse
 import importlib
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PLAN_MODULES = ("reads", "payloads", "side_tables", "analytics", "sweeps", "streams")
 
@@ -22,7 +22,9 @@ def available() -> dict:
         module = importlib.import_module(f"barvault.plans.{module_name}")
         for name, value in vars(module).items():
             if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(value).parameters)[:2] == ["spark", "folder"]:
+                signature = inspect.signature(value)
+                returns = signature.return_annotation
+                if list(signature.parameters)[:2] == ["spark", "folder"] and returns in ("DataFrame", DataFrame):
                     found[name] = value
     return found
 
