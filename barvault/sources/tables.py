@@ -59,3 +59,18 @@ def source_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_archives(manifest: DataFrame) -> DataFrame:
     return manifest.filter(F.col("kind") == "bars")
+
+
+def contracts_unadjusted(manifest: DataFrame) -> DataFrame:
+    """The manifest with single futures contracts tagged ``UNADJUSTED``.
+
+    Single contracts have no adjusted history; only continuous series
+    (``contin_*`` adjustments) carry an adjustment. Apply this before parsing
+    when a feed labels contract archives with an equity adjustment.
+    """
+    single_contract = (F.col("kind") == "bars") & (F.col("asset_type") == "futures") & ~F.coalesce(
+        F.col("adjustment").startswith("contin_"), F.lit(False)
+    )
+    return manifest.withColumn(
+        "adjustment", F.when(single_contract, F.lit("UNADJUSTED")).otherwise(F.col("adjustment"))
+    ).select(*manifest.columns)

@@ -102,3 +102,17 @@ def test_member_names_keep_case_and_suffixes(spark):
     df = spark.createDataFrame(rows, "member string, kind string")
     got = [r[0] for r in df.select(member_ticker(F.col("member"), F.col("kind"))).collect()]
     assert got == ["BRK.B", "UTRS-DELISTED", "0007", None, None, "SAAA.B", "AAAAC", "ES", None]
+
+
+def test_single_contracts_are_unadjusted(spark):
+    from barvault.sources.tables import contracts_unadjusted
+
+    manifest, lines = frames(
+        spark,
+        [archive(7, asset_type="futures", adjustment="adj_split", timeframe="1day"),
+         archive(8, asset_type="futures", adjustment="contin_adj_ratio", timeframe="1day")],
+        member(7, "ESH24_full_1day_adj_split.txt", ["2024-01-02 00:00:00,1,1,1,1,1,1"])
+        + member(8, "ES_full_1day_contin_adj_ratio.txt", ["2024-01-02 00:00:00,1,1,1,1,1,1"]),
+    )
+    tagged = {r.ticker: r.adjustment for r in parse_bars(lines, contracts_unadjusted(manifest)).collect()}
+    assert tagged == {"ESH24": "UNADJUSTED", "ES": "contin_adj_ratio"}
