@@ -25,10 +25,10 @@ classified AS (
             WHEN c.nf <> w.width THEN 'width'
             WHEN NOT regexp_full_match(f[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                  OR try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NULL THEN 'stamp'
-            WHEN NOT (regexp_full_match(f[2], '[+-]?(\d+(\.\d*)?|\.\d+)')
+            WHEN NOT coalesce(regexp_full_match(f[2], '[+-]?(\d+(\.\d*)?|\.\d+)')
                       AND regexp_full_match(f[3], '[+-]?(\d+(\.\d*)?|\.\d+)')
                       AND regexp_full_match(f[4], '[+-]?(\d+(\.\d*)?|\.\d+)')
-                      AND regexp_full_match(f[5], '[+-]?(\d+(\.\d*)?|\.\d+)'))
+                      AND regexp_full_match(f[5], '[+-]?(\d+(\.\d*)?|\.\d+)'), false)
                  OR (w.width >= 6 AND NOT regexp_full_match(f[6], '[+-]?\d+(\.0+)?'))
                  OR (w.width >= 7 AND NOT regexp_full_match(f[7], '[+-]?\d+(\.0+)?')) THEN 'number'
         END AS reason

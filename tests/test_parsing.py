@@ -116,3 +116,14 @@ def test_single_contracts_are_unadjusted(spark):
     )
     tagged = {r.ticker: r.adjustment for r in parse_bars(lines, contracts_unadjusted(manifest)).collect()}
     assert tagged == {"ESH24": "UNADJUSTED", "ES": "contin_adj_ratio"}
+
+
+def test_narrow_archive_lines_lack_a_close(spark):
+    # Made-up archive whose lines stop after the low price.
+    manifest, lines = frames(
+        spark,
+        [archive(9, adjustment="UNADJUSTED", timeframe="1min")],
+        member(9, "AAA_full_1min_UNADJUSTED.txt", ["2024-01-02 09:30:00,1,2,0.5", "2024-01-02 09:31:00,1,2,0.5"]),
+    )
+    assert {r.reason for r in damaged_lines(lines, manifest).collect()} == {"number"}
+    assert parse_bars(lines, manifest).count() == 0
