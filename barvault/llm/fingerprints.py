@@ -71,35 +71,46 @@ def containment(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:
     return min(1.0, shared / distinct_count(a, size))
 
 
-def with_fingerprints(docs: DataFrame, columns: dict[str, str], size: int = SIZE) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, columns: dict[str, str], likeness: dict[str, tuple[str, str]] | None = None, size: int = SIZE
+) -> DataFrame:
     """``docs`` with one fingerprint per text column: ``columns`` maps each text column to its new column.
 
-    The text columns are left out of the result; all others stay. Texts are read
-    whole; null counts as empty. Equal texts have equal fingerprints. A text
-    without words has the empty fingerprint.
+    ``likeness`` maps further new columns to two text columns each, whose
+    fingerprints' resemblance they get. The text columns are left out of the
+    result; all others stay. Texts are read whole; null counts as empty. Equal
+    texts have equal fingerprints. A text without words has the empty fingerprint.
     """
-    kept = [field for field in docs.schema if field.name not in {*columns, *columns.values()}]
-    schema = T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in columns.values())])
+    likeness = likeness or {}
+    new = {*columns, *columns.values(), *likeness}
+    kept = [field for field in docs.schema if field.name not in new]
+    schema = T.StructType(
+        [
+            *kept,
+            *(T.StructField(name, T.StringType()) for name in columns.values()),
+            *(T.StructField(name, T.DoubleType()) for name in likeness),
+        ]
+    )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [batch.column(field.name) for field in kept]
-            for text in columns:
-                codes = [encode(s) for part in slices(batch, text) for s in sketches(part.column(text), size)]
-                found.append(pa.array(codes, pa.string()))
-            yield pa.RecordBatch.from_arrays(found, names=schema.names)
+            for part in slices(batch, next(iter(columns))):
+                found = {text: [s for run in slices(part, text) for s in sketches(run.column(text), size)] for text in columns}
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(part.column(field.name) for field in kept),
+                        *(pa.array(map(encode, found[text]), pa.string()) for text in columns),
+                        *(
+                            pa.array([resemblance(x, y, size) for x, y in zip(found[a], found[b])], pa.float64())
+                            for a, b in likeness.values()
+                        ),
+                    ],
+                    names=schema.names,
+                )
 
     return docs.select(*(F.col(f"`{f.name}`") for f in kept), *columns).mapInArrow(sketch, schema)
 
 
-@F.pandas_udf(T.DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated resemblance of two fingerprints; null if either is null."""
-    return pd.Series(
-        [None if x is None or y is None else resemblance(decode(x), decode(y)) for x, y in zip(a, b)], dtype="float64"
-    )
-
-
 def merged_fingerprints(fingerprints: DataFrame, by: str, column: str = "fingerprint", size: int = SIZE) -> DataFrame:
     """(``by``, fingerprint, distinct_shingles): one fingerprint for all rows of each value of ``by``, null included.
 
