@@ -36,19 +36,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes(fold: bool) -> np.ndarray:
+# Everything in ASCII that isn't a letter, for words without punctuation and digits.
+NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+
+
+def _byte_codes(fold: bool, blanks: bytes) -> np.ndarray:
     """A 64-bit code for each byte value, 0 for blanks; ``fold`` gives A-Z the codes of a-z."""
     byte = np.arange(256, dtype=np.uint64)
     if fold:
         byte[65:91] += np.uint64(32)
     codes = mixed((byte + np.uint64(1)) * _BASE)
-    codes[list(BLANKS)] = 0
+    codes[list(blanks)] = 0
     return codes
 
 
-_CODES = {fold: _byte_codes(fold) for fold in (False, True)}
-_SOLID = np.ones(256, dtype=bool)
-_SOLID[list(BLANKS)] = False
+_CODES = {(fold, blanks): _byte_codes(fold, blanks) for fold in (False, True) for blanks in (BLANKS, NO_LETTERS)}
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -85,15 +87,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold: bool = False, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word, in order, and the bounds of each text's words.
 
-    ``fold`` ignores the case of A-Z.
+    ``fold`` ignores the case of A-Z; ``blanks`` (BLANKS or NO_LETTERS) are the bytes between words.
     """
     data, bounds = utf8(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    solid = _SOLID[data]
+    codes = _CODES[fold, blanks]
+    solid = (codes != 0)[data]
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -101,7 +104,7 @@ def word_hashes(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.nda
     begins = np.flatnonzero(starts)
     if not len(begins):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    parts = _CODES[fold][data]
+    parts = codes[data]
     parts *= _power("up", len(data))[: len(data)]
     hashes = np.add.reduceat(parts, begins) * _power("down", len(data))[begins]
     return mixed(hashes), np.searchsorted(begins, bounds)
