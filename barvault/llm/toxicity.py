@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from barvault.llm.storage import saved, table
 from barvault.llm.words import NO_LETTERS, mixed, slices, word_hashes
 
-# The models are fitted on at most this many labelled texts, chosen by a hash of their text.
+# The models are fitted on at most this many labelled texts, chosen by a hash of their id.
 TRAINING_TEXTS = 40_000
 # Expressions with fewer different words before them than this are left to the shared estimate.
 MIN_COUNT = 5
@@ -180,14 +180,11 @@ def _curve(facts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def fit(texts: DataFrame) -> Model:
     """A model from labelled texts (``text``, ``toxic`` 0 or 1); rows with a null in either are left out.
 
-    At most TRAINING_TEXTS rows are used, those with the smallest text hash, so
-    reruns agree. Without any toxic or any ordinary text every score is 0.
+    ``texts`` should be bounded, as ``fit_labelled`` sees to: what the models keep
+    of it goes to every task. Without any toxic or any ordinary text every score is 0.
     """
-    code = F.xxhash64("text")
-    rows = texts.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"), code.alias("code"))
-    rows = rows.dropDuplicates(["code"])
-    last = rows.select("code").orderBy("code").offset(TRAINING_TEXTS).limit(1).first()
-    rows = saved(rows if last is None else rows.filter(F.col("code") < last["code"]), "toxicity-texts")
+    code = F.xxhash64("text").alias("code")
+    rows = texts.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"), code)
     for_curve = F.pmod(F.xxhash64("code"), F.lit(CURVE_SHARE)) == 0
     model = _language_models(rows.filter(~for_curve))
     known = with_evidence(rows.filter(for_curve).select("text", "toxic"), model).select("toxic", "evidence").toPandas()
@@ -225,9 +222,14 @@ def held_out(key: str = "doc_id", folds: int = 5) -> Column:
 
 
 def fit_labelled(spark: SparkSession, docs: DataFrame, folder: str) -> Model:
-    """A model from the rows of ``docs`` that the ``labels`` table covers and that aren't held out."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").filter(F.col("toxic").isNotNull()).distinct()
-    return fit(docs.filter(~held_out()).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    """A model from the rows of ``docs`` that the ``labels`` table covers and that aren't held out.
+
+    Of more than TRAINING_TEXTS labels, those with the smallest hash of their id are used.
+    """
+    labels = table(spark, folder, "labels").filter(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic").distinct()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_TEXTS)
+    # At most TRAINING_TEXTS ids and labels, so every task can hold them and no text is shuffled.
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
