@@ -16,6 +16,8 @@ STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # A price: an optionally signed decimal number.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# A split ratio or dividend: a decimal number, optionally with an exponent.
+DOUBLE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A volume or open interest: a whole number, optionally written with ".0".
 WHOLE_PATTERN = r"^[+-]?\d+(\.0+)?$"
 
@@ -75,7 +77,7 @@ def is_whole(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    return F.when(is_decimal(text), text.try_cast("double"))
+    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
 
 
 def to_long(text: Column) -> Column:

@@ -200,9 +200,7 @@ class BarStore:
         rows = staged.count()
         writer = staged.coalesce(1).write.mode("overwrite").option("compression", "zstd")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-            if not whole:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
         writer.parquet(self.path(table))
         staged.unpersist()
         return rows
