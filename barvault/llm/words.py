@@ -87,6 +87,27 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _word_starts(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte belongs to a word, and whether it is a word's first."""
+    solid = (codes != 0)[data]
+    starts = solid.copy()
+    starts[1:] &= ~solid[:-1]
+    first = bounds[:-1][bounds[:-1] < bounds[1:]]
+    starts[first] = solid[first]
+    return solid, starts
+
+
+def words_at(texts: pa.Array, places: np.ndarray) -> list[bytes]:
+    """The bytes of some words, by their places in the result of ``word_hashes``."""
+    data, bounds = utf8(texts)
+    if not len(places):
+        return []
+    solid, starts = _word_starts(data, bounds, _CODES[False, BLANKS])
+    ends = np.flatnonzero(solid & np.append(starts[1:] | ~solid[1:], True)) + 1
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in zip(np.flatnonzero(starts)[places].tolist(), ends[places].tolist())]
+
+
 def word_hashes(texts: pa.Array, fold: bool = False, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word, in order, and the bounds of each text's words.
 
@@ -96,11 +117,7 @@ def word_hashes(texts: pa.Array, fold: bool = False, blanks: bytes = BLANKS) ->
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
     codes = _CODES[fold, blanks]
-    solid = (codes != 0)[data]
-    starts = solid.copy()
-    starts[1:] &= ~solid[:-1]
-    first = bounds[:-1][bounds[:-1] < bounds[1:]]
-    starts[first] = solid[first]
+    _, starts = _word_starts(data, bounds, codes)
     begins = np.flatnonzero(starts)
     if not len(begins):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
