@@ -63,27 +63,8 @@ def verdict(first_ts, last_ts, held_first, held_last):
     )
 
 
-def span_reconcile(arriving: DataFrame, held: DataFrame) -> DataFrame:
-    """Judge each arriving span against the held span of the same archive and series."""
-    held = held.select(
-        "archive_id", *KEY, F.col("first_ts").alias("held_first"), F.col("last_ts").alias("held_last")
-    )
-    joined = arriving.join(held, ["archive_id", *KEY], "left")
-    return joined.select(
-        "archive_id",
-        *KEY,
-        "first_ts",
-        "last_ts",
-        "held_first",
-        "held_last",
-        verdict(F.col("first_ts"), F.col("last_ts"), F.col("held_first"), F.col("held_last")).alias(
-            "verdict"
-        ),
-    )
-
-
 def judge_against_catalog(arriving: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Like :func:`span_reconcile` for spans judged against one catalog."""
+    """Arriving spans with the span the catalog holds of the same series, and the verdict."""
     held = catalog.select(*KEY, F.col("first_ts").alias("held_first"), F.col("last_ts").alias("held_last"))
     joined = arriving.join(held, KEY, "left")
     return joined.withColumn(
@@ -91,6 +72,13 @@ def judge_against_catalog(arriving: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def span_reconcile(arriving: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The verdict on each series of each archive, from ``arriving_spans`` and a catalog."""
+    return judge_against_catalog(arriving, catalog).select(
+        "archive_id", *KEY, "first_ts", "last_ts", "held_first", "held_last", "verdict"
+    )
+
+
 def conflict_report(reconciled: DataFrame) -> DataFrame:
     """Conflicting tickers per archive, numbered in byte order of ticker."""
     conflicts = reconciled.filter(F.col("verdict").startswith("conflict"))

@@ -94,9 +94,7 @@ def held_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def span_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     held = spans.rebuild_catalog(tables.stored_bars(spark, folder))
-    arriving = arriving_spans(spark, folder)
-    held_named = spans.held_spans(arriving.select("archive_id", "asset_type", "adjustment", "timeframe", "ticker"), held)
-    return spans.span_reconcile(arriving, held_named)
+    return spans.span_reconcile(arriving_spans(spark, folder), held)
 
 
 def conflict_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,16 +184,20 @@ def parse_bars(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return bars_from_fields(classified_lines(lines, manifest)).select(*BAR_COLUMNS, "archive_id")
 
 
+def _text_members(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    return _kept_lines(lines, archive_tags(manifest)).filter(F.col("member").endswith(".txt"))
+
+
 def payload_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per bar archive and ticker: sorted member files, empty files and content lines.
 
-    Only ".txt" members count; notes and sidecars are dropped.
+    Only ".txt" members count; notes and sidecars are dropped. Lines are reduced
+    to whether they have content before any shuffle.
     """
-    tagged = member_lines(lines, manifest).filter(F.col("member").endswith(".txt"))
-    members = tagged.groupBy("archive_id", "member", "ticker").agg(
-        F.sum(F.col("is_content").cast("long")).alias("content_lines")
-    )
-    return members.groupBy("archive_id", "ticker").agg(
+    is_content = F.coalesce(strip_cr(F.col("line")) != "", F.lit(False))
+    unique = _text_members(lines, manifest).select("archive_id", "member", "line_no", is_content.alias("is_content")).distinct()
+    members = unique.groupBy("archive_id", "member").agg(F.sum(F.col("is_content").cast("long")).alias("content_lines"))
+    return members.withColumn("ticker", bar_member_ticker(F.col("member"))).groupBy("archive_id", "ticker").agg(
         F.sort_array(F.collect_list("member")).alias("files"),
         F.sum((F.col("content_lines") == 0).cast("long")).alias("empty_files"),
         F.sum("content_lines").alias("lines"),
@@ -202,4 +206,4 @@ def payload_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def named_tickers(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``(archive_id, ticker)`` for every ticker a bar archive's members name."""
-    return payload_manifest(lines, manifest).select("archive_id", "ticker")
+    return _text_members(lines, manifest).select("archive_id", bar_member_ticker(F.col("member")).alias("ticker")).distinct()

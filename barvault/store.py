@@ -3,7 +3,8 @@
 ::
 
     root/bars/asset_type=.../adjustment=.../timeframe=.../ticker=.../*.parquet
-    root/catalog/version=N/*.parquet      one span per series; newest version wins
+    root/catalog/<random name>/*.parquet  one span per series
+    root/catalog_versions/                names the folder of each complete catalog version; the newest wins
     root/listing/asset_type=.../          one snapshot per asset type
     root/splits/  root/dividends/  root/contract_dates/   snapshots, replaced whole
     root/journal/                         one row per archive a sweep has finished
@@ -17,12 +18,14 @@ Bars are ZSTD Parquet with ``TIMESTAMP_MICROS`` stamps, range-partitioned by
 series and time before the write so a hot series spreads over many tasks and
 every file holds one contiguous, sorted stretch of one series. Replacing a
 series is a dynamic partition overwrite of exactly the series written. The
-catalog is never rewritten in place: each change is a new version folder that
-appears whole when its job commits, and readers take the newest.
+catalog is never rewritten in place: each change goes to a folder of its own, and
+one row in ``catalog_versions`` makes it current once it is complete. What a
+stopped job leaves behind is never read and never in the way.
 """
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -45,6 +48,8 @@ JOURNAL_SCHEMA = StructType(
     ]
 )
 
+VERSIONS_SCHEMA = StructType([StructField("version", IntegerType()), StructField("folder", StringType())])
+
 # Rows per bar file; the range partitioning already keeps files to one series.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -75,7 +80,7 @@ class BarStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.select(*BAR_COLUMNS) if base is not None else None
-        self._catalog_version: int | None = None
+        self._catalog: tuple[int, str | None] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -154,34 +159,33 @@ class BarStore:
 
     # ---------------------------------------------------------------- catalog
 
+    def _current_catalog(self) -> tuple[int, str | None]:
+        """Number and folder of the newest complete catalog version."""
+        if self._catalog is None:
+            versions = self._read("catalog_versions", VERSIONS_SCHEMA)
+            newest = versions.orderBy(F.desc("version"), "folder").first() if versions is not None else None
+            self._catalog = (newest["version"], newest["folder"]) if newest else (0, None)
+        return self._catalog
+
     def catalog_version(self) -> int:
         """Number of the newest catalog version, 0 before the first."""
-        if self._catalog_version is None:
-            versioned = StructType([*CATALOG_SCHEMA.fields, StructField("version", IntegerType())])
-            df = self._read("catalog", versioned)
-            newest = df.agg(F.max("version")).first()[0] if df is not None else None
-            self._catalog_version = newest or 0
-        return self._catalog_version
+        return self._current_catalog()[0]
 
     def catalog(self) -> DataFrame:
         """The newest catalog version; typed and empty before the first."""
-        version = self.catalog_version()
-        if version == 0:
+        _, folder = self._current_catalog()
+        if folder is None:
             return self.spark.createDataFrame([], CATALOG_SCHEMA)
-        return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.path(f"catalog/version={version}"))
+        return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.path(f"catalog/{folder}"))
 
     def publish_catalog(self, catalog: DataFrame) -> int:
-        """Write ``catalog`` as the next version; it becomes current once its job commits."""
-        version = self.catalog_version() + 1
+        """Write ``catalog`` to a new folder, then make it current with one row in ``catalog_versions``."""
+        version, folder = self.catalog_version() + 1, uuid.uuid4().hex
         with micros_timestamps(self.spark):
-            (
-                catalog.select(*CATALOG_COLUMNS)
-                .coalesce(1)
-                .write.mode("errorifexists")
-                .option("compression", "zstd")
-                .parquet(self.path(f"catalog/version={version}"))
-            )
-        self._catalog_version = version
+            catalog.select(*CATALOG_COLUMNS).write.option("compression", "zstd").parquet(self.path(f"catalog/{folder}"))
+        entry = self.spark.createDataFrame([(version, folder)], VERSIONS_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path("catalog_versions"))
+        self._catalog = (version, folder)
         return version
 
     def upsert_catalog(self, spans: DataFrame) -> int:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barvault.functions.frames import work_folder
-from barvault.operators.spans import rebuild_catalog
+from barvault.operators.spans import rebuild_catalog, span_reconcile
 from barvault.plans.ingest import ingest_archive, ingest_sweep
 from barvault.store import BarStore
 from tests.builders import archive, daily_lines, frames, member
@@ -199,3 +199,43 @@ def test_filing_over_a_base_table(spark):
     assert snapshot(store) == before
     rebuilt = sorted(tuple(r) for r in rebuild_catalog(store.all_bars()).collect())
     assert sorted(tuple(r) for r in store.catalog().collect()) == rebuilt
+
+
+def test_catalog_left_half_written_is_not_in_the_way(spark):
+    store = new_store(spark, "test-half-written")
+    name = "CAT_full_1day_adj_split.txt"
+    sweep_one(spark, store, archive(71), [(71, name, daily_lines(dt.date(2020, 1, 1), 3))])
+    # A job stopped before it made its catalog current leaves a folder that nothing names.
+    store.catalog().limit(0).write.parquet(store.path("catalog/left-behind"))
+    later = BarStore(spark, store.root)
+    assert span(later, "CAT")[2] == 3
+    assert sweep_one(spark, later, archive(72), [(72, name, daily_lines(dt.date(2020, 1, 1), 5))]).outcome == "filed"
+    assert span(BarStore(spark, store.root), "CAT")[2] == 5
+
+
+def test_archive_of_empty_members_comes_first(spark):
+    store = new_store(spark, "test-empty-first")
+    empty = sweep_one(spark, store, archive(73), [(73, "CAT_full_1day_adj_split.txt", [])])
+    assert (empty.outcome, empty.tickers, empty.rows) == ("filed", 1, 0)
+    later = BarStore(spark, store.root)
+    members = [(74, "CAT_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4))]
+    assert sweep_one(spark, later, archive(74), members).outcome == "filed"
+    assert span(later, "CAT")[2] == 4
+
+
+def test_archive_without_members_gives_no_rows(spark):
+    manifest, lines = frames(spark, [archive(75)], [])
+    assert ingest_archive(new_store(spark, "test-no-members"), lines, manifest, 75).collect() == []
+
+
+def test_every_verdict(spark):
+    day = lambda n: dt.datetime(2020, 1, n, tzinfo=UTC)
+    columns = "asset_type string, adjustment string, timeframe string, ticker string, first_ts timestamp, last_ts timestamp, rows long"
+    series = ("stock", "adj_split", "1day")
+    held = spark.createDataFrame([(*series, t, day(2), day(9), 8) for t in ("SAME", "MORE", "LESS", "LATE", "IDLE")], columns)
+    came = {"SAME": (2, 9), "MORE": (2, 12), "LESS": (2, 8), "LATE": (3, 12), "NEW": (1, 1)}
+    arriving = spark.createDataFrame([(*series, t, day(a), day(b), 1) for t, (a, b) in came.items()], columns)
+    judged = span_reconcile(arriving.withColumn("archive_id", F.lit(1)), held)
+    assert {r.ticker: r.verdict for r in judged.collect()} == {
+        "SAME": "refile", "MORE": "extend", "LESS": "conflict_shorter", "LATE": "conflict_start", "NEW": "new",
+    }
