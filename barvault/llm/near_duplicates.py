@@ -1,9 +1,10 @@
 """Near-duplicate documents: ProbMinHash signatures, banding, then exact verification.
 
-Every shingle of a text sends out arrivals of a Poisson process whose rate is the
-shingle's weight; each arrival falls on a random register, and a register keeps
-its earliest one. Two texts agree on a register with their probability Jaccard
-similarity. A text's arrivals stop as soon as the next ones would come too late
+Every distinct shingle of a text sends out arrivals of a Poisson process; each
+arrival falls on a random register, and a register keeps its earliest one. All
+shingles have the same rate, however often they occur, so two texts agree on a
+register with the Jaccard similarity of their shingle sets, by which they are
+verified. A text's arrivals stop as soon as the next ones would come too late
 for all of its registers.
 
 Registers are grouped in bands. Texts that agree on a whole band are candidates;
@@ -43,14 +44,12 @@ _LOW = np.uint64(0xFFFFFFFF)
 def band_keys(texts: pa.Array) -> np.ndarray:
     """One row of BANDS keys per text; texts that agree on all registers of a band have its key in common.
 
-    A shingle weighs 1 + ln(its count). The rows of texts without words are all
-    zero, which marks them as having no keys.
+    The rows of texts without words are all zero, which marks them as having no keys.
     """
-    hashes, counts, bounds = distinct_shingles(texts)
+    hashes, _, bounds = distinct_shingles(texts)
     registers = BANDS * BAND_REGISTERS
     earliest = np.full(len(texts) * registers, _NONE)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    weight = 1 + np.log(counts)
     time = np.zeros(len(hashes))
     name = mixed(hashes) & _LOW
     seed, turn, block = hashes, 0, 1
@@ -58,13 +57,13 @@ def band_keys(texts: pa.Array) -> np.ndarray:
         for _ in range(block):
             turn += 1
             drawn = mixed(seed + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15))
-            time = time - np.log(((drawn >> np.uint64(12)) + np.uint64(1)) / 2.0**52) / weight
+            time = time - np.log(((drawn >> np.uint64(12)) + np.uint64(1)) / 2.0**52)
             place = text * registers + (mixed(drawn) % np.uint64(registers)).astype(np.int64)
             arrival = (time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | name
             np.minimum.at(earliest, place, arrival)
         latest = (earliest.reshape(-1, registers).max(axis=1) >> np.uint64(32)).astype(np.uint32)
         open_ = time.astype(np.float32).view(np.uint32) <= latest[text]
-        text, weight, time, name, seed = text[open_], weight[open_], time[open_], name[open_], seed[open_]
+        text, time, name, seed = text[open_], time[open_], name[open_], seed[open_]
         block = min(2 * block, 32)
     names = (earliest & _LOW).reshape(-1, BANDS, BAND_REGISTERS)
     keys = np.zeros(names.shape[:2], np.uint64)

@@ -57,6 +57,15 @@ def test_similar_links_follow_chains():
     assert len(links) == 4  # neighbours share 75 of 85 shingles, the ends of the chain far fewer
 
 
+def test_repeated_passages_keep_similar_texts_in_a_band():
+    met = 0
+    for i in range(50):
+        base, passage = prose(300 + i, 104), prose(400 + i, 20)
+        one, other = near_duplicates.band_keys(pa.array([base, " ".join([base] + [passage] * 20)]))
+        met += bool((one == other).any())
+    assert met == 50
+
+
 def test_fingerprints_merge_and_estimate(spark, docs):
     a, b = prose(6, 3000), prose(7, 3000)
     one, two, both = fingerprints.sketches(pa.array([a, b, a + " | | | | " + b]))
