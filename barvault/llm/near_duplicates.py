@@ -8,9 +8,11 @@ verified. A text's arrivals stop as soon as the next ones would come too late
 for all of its registers.
 
 Registers are grouped in bands. Texts that agree on a whole band are candidates;
-each candidate group is then decided on exact shingle sets. Copies of one text
-are folded into a single text before any of this, and no step lists the pairs of
-a group.
+each candidate group is then decided on exact shingle sets. A group too large for
+one task is first compared in parts, which joins most of its near copies, and then
+band by band wherever a band still holds texts of several classes, so that every
+candidate pair is decided. Copies of one text are folded into a single text before
+any of this, and no step lists the pairs of a group.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ BANDS = 28
 BAND_REGISTERS = 5
 # Texts that one task compares with each other are limited to this many bytes, or one text.
 GROUP_BYTES = 4 << 20
-# Larger candidate groups are dealt out this often, each time with these central texts in every part.
+# Larger candidate groups are first dealt out this often, each time with these central texts in every part.
 DEALS = 3
 PIVOTS = 16
 
@@ -110,11 +112,12 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _dealt(grouped: DataFrame) -> DataFrame:
-    """``grouped`` (digest, root, bytes, met) with the parts (deal, part) of its group that each text is compared in.
+    """``grouped`` (digest, root, bytes, met) with the parts (deal, part) of its group that each text is first compared in.
 
     A group of up to GROUP_BYTES is one part. A larger one is dealt out by hash
     DEALS times over, so texts meet others each time, and its PIVOTS texts that
     share bands with most others join every part and tie the parts together.
+    ``_undecided`` finds the pairs that this leaves out.
     """
     sizes = grouped.groupBy("root").agg(F.ceil(F.sum("bytes") / GROUP_BYTES).cast("int").alias("parts"))
     rows = grouped.join(sizes, "root")
@@ -126,21 +129,57 @@ def _dealt(grouped: DataFrame) -> DataFrame:
     )
     deals = F.explode(F.when(F.col("parts") > 1, F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0)))).alias("deal")
     own = rows.select("digest", "root", "parts", deals).select(
-        "digest", "root", "deal", F.pmod(F.xxhash64("digest", "deal"), F.col("parts")).cast("int").alias("part")
+        "digest", "root", "parts", "deal", F.pmod(F.xxhash64("digest", "deal"), F.col("parts")).cast("int").alias("part")
     )
     guests = pivots.select("digest", "root", "parts", deals).select(
-        "digest", "root", "deal", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        "digest", "root", "parts", "deal", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
     return own.unionByName(guests).distinct()
 
 
-def similar_links(digests: list[bytes], texts: pa.Array, similarity: float = SIMILARITY) -> list[tuple[bytes, bytes]]:
+def _undecided(texts: DataFrame, large: DataFrame, found: DataFrame) -> DataFrame:
+    """(band, one, other, digest, kin): the bands of the texts in ``large`` (digest) that hold several classes, in pairs of blocks.
+
+    ``kin`` is a text's class by the links in ``found``. Any two texts of different
+    classes that share a band also share one of its pairs of blocks (one, other),
+    which is limited to about GROUP_BYTES. The largest class of a band has blocks of
+    its own, and these are not paired with each other.
+    """
+    classes = components(found).select(F.col("node").alias("digest"), F.col("root").alias("kin"))
+    known = texts.join(large, "digest").join(classes, "digest", "left").withColumn("kin", F.coalesce("kin", "digest"))
+    entries = saved(known.select("digest", "kin", "bytes", F.explode("bands").alias("band")), "near-duplicate-entries")
+    most, block = F.max("bytes"), GROUP_BYTES / 2
+    bands = (
+        entries.groupBy("band", "kin")
+        .agg(F.sum("bytes").alias("bytes"))
+        .groupBy("band")
+        .agg(
+            F.max_by("kin", F.struct("bytes", "kin")).alias("main"),
+            F.ceil(most / block).cast("int").alias("mains"),
+            F.ceil((F.sum("bytes") - most) / block).cast("int").alias("rests"),
+        )
+        .filter("rests > 0")
+    )
+    in_main, code = F.col("kin") == F.col("main"), F.xxhash64("digest")
+    own = F.when(in_main, F.col("rests") + F.pmod(code, "mains")).otherwise(F.pmod(code, "rests")).cast("int")
+    partners = F.sequence(F.lit(0), F.col("rests") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))
+    paired = entries.join(bands, "band").select("band", "digest", "kin", own.alias("own"), F.explode(partners).alias("partner"))
+    return paired.filter("own != partner").select(
+        "band", F.least("own", "partner").alias("one"), F.greatest("own", "partner").alias("other"), "digest", "kin"
+    )
+
+
+def similar_links(
+    digests: list[bytes], texts: pa.Array, similarity: float = SIMILARITY, kin: np.ndarray | None = None
+) -> list[tuple[bytes, bytes]]:
     """Links that join exactly those texts which a chain of similar pairs connects.
 
     Each text not yet reached is compared with all that no earlier text reached;
     every text it reaches is then compared in turn. Pairs that are connected
-    already are not compared, so a group of copies takes one pass.
+    already are not compared, so a group of copies takes one pass. Texts with the
+    same number in ``kin`` count as connected and get no links for that.
     """
+    kin = np.arange(len(texts)) if kin is None else kin
     hashes, sizes = [], []
     for start in range(0, len(texts), SLICE_TEXTS):
         part, _, bounds = distinct_shingles(texts.slice(start, SLICE_TEXTS))
@@ -162,24 +201,28 @@ def similar_links(digests: list[bytes], texts: pa.Array, similarity: float = SIM
                 held, owner = held[left[owner]], owner[left[owner]]
             spot = np.minimum(np.searchsorted(own, held), len(own) - 1)
             both = np.bincount(owner[own[spot] == held], minlength=len(sizes))[waiting]
-            near = both / (sizes[waiting] + sizes[at] - both) >= similarity
-            links += [(digests[i], digests[root]) for i in waiting[near]]
+            near = (both / (sizes[waiting] + sizes[at] - both) >= similarity) | (kin[waiting] == kin[at])
+            links += [(digests[i], digests[root]) for i in waiting[near] if kin[i] != kin[root]]
             queue += waiting[near].tolist()
             waiting = waiting[~near]
     return links
 
 
-def _verified(texts: DataFrame, dealt: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the texts of one part that are similar enough; ``texts`` has one row per digest."""
+def _verified(texts: DataFrame, dealt: DataFrame, by: list[str], similarity: float) -> DataFrame:
+    """Links (a, b) between similar texts of different ``kin`` that share a task.
+
+    ``texts`` has one row per digest; ``dealt`` (digest, kin and the columns ``by``) names the tasks of each.
+    """
 
     def compare(group: pa.Table) -> pa.Table:
         column = pa.concat_arrays(group.column("text").chunks)
-        links = similar_links(group.column("digest").to_pylist(), column, similarity)
+        kin = group.column("kin").combine_chunks().dictionary_encode().indices.to_numpy()
+        links = similar_links(group.column("digest").to_pylist(), column, similarity, kin)
         ends = [pa.array([link[side] for link in links], pa.binary()) for side in (0, 1)]
         return pa.table(ends, names=["a", "b"])
 
-    rows = texts.join(dealt, "digest").select("root", "deal", "part", "digest", "text")
-    return rows.groupBy("root", "deal", "part").applyInArrow(compare, "a binary, b binary")
+    rows = texts.join(dealt, "digest").select(*by, "digest", "kin", "text")
+    return rows.groupBy(*by).applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -200,10 +243,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     links, met = _candidates(texts)
     grouped = components(links).select(F.col("node").alias("digest"), "root")
     dealt = saved(_dealt(texts.select("digest", "bytes").join(grouped, "digest").join(met, "digest")), "near-duplicate-parts")
-    wanted = texts.select("digest", "key").join(dealt.select("digest").distinct(), "digest")
     whole = docs.select(F.col(key).alias("key"), text_digest(text).alias("digest"), F.col(text).cast("string").alias("text"))
-    whole = whole.join(wanted.withColumnRenamed("key", "_key"), "digest").filter(F.col("key").eqNullSafe(F.col("_key")))
-    found = _verified(whole.dropDuplicates(["digest"]), dealt, similarity)
+
+    def compared(tasks: DataFrame, by: list[str]) -> DataFrame:
+        wanted = texts.select("digest", F.col("key").alias("_key")).join(tasks.select("digest").distinct(), "digest")
+        rows = whole.join(wanted, "digest").filter(F.col("key").eqNullSafe(F.col("_key")))
+        return saved(_verified(rows.dropDuplicates(["digest"]), tasks, by, similarity), "near-duplicate-links")
+
+    found = compared(dealt.withColumn("kin", F.col("digest")), ["root", "deal", "part"])
+    large = dealt.filter("parts > 1").select("digest").distinct()
+    if not large.isEmpty():
+        undecided = saved(_undecided(texts, large, found), "near-duplicate-blocks")
+        found = found.unionByName(compared(undecided, ["band", "one", "other"]))
     classes = components(found).select(F.col("node").alias("digest"), "root")
     rows = signed.select("key", "digest").join(classes, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     named = rows.groupBy("root").agg(

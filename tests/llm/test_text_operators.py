@@ -57,6 +57,16 @@ def test_similar_links_follow_chains():
     assert len(links) == 4  # neighbours share 75 of 85 shingles, the ends of the chain far fewer
 
 
+def test_large_groups_lose_no_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_BYTES", 4000)
+    shared, rows = prose(20, 80), []
+    for i in range(60):  # the pairs have a similarity of 0.9 inside, and of about 0.5 to all others
+        own = prose(100 + i, 40)
+        rows += [(2 * i, f"{shared} {own}"), (2 * i + 1, f"{shared} {own} {prose(200 + i, 8)}")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_repeated_passages_keep_similar_texts_in_a_band():
     met = 0
     for i in range(50):
