@@ -176,6 +176,13 @@ def test_attention_is_causal_and_scores_each_word_once():
     assert start == pytest.approx(other)
 
 
+def test_attention_learns_from_every_text(spark):
+    texts = spark.createDataFrame([(prose(9),)], "text string")
+    model = language_model.fit(texts, language_model.word_counts(texts, vocabulary_folder()), vocabulary_folder())
+    learned, first = (language_model.unpacked(weights)["query"] for weights in (model.weights, language_model.first_weights()))
+    assert not np.array_equal(learned, first)
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
