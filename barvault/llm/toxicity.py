@@ -2,9 +2,9 @@
 
 Both models predict each word from the one before it. They discount what they
 have seen and back off to single words, and from there to one distribution that
-both share. An expression counts once for each different word before it, less
-what chance may have added; a rare one is left with the shared estimate alone, so
-it speaks for neither side. A text is judged by the
+both share. An expression counts once for each different word before it, less a
+discount of at most one, which the numbers of expressions counted once and twice
+give. A text is judged by the
 difference of its two log-likelihoods per word, over the whole text and over its
 most suspicious passage of PASSAGE words. A logistic curve, fitted on training
 texts that the models haven't seen, turns both into a score from 0 to 1.
@@ -33,7 +33,6 @@ TRAINING_TEXTS = 40_000
 # Expressions with fewer different words before them than this are left to the shared estimate.
 MIN_COUNT = 5
 PASSAGE = 2
-DEVIATIONS = 2.5
 # One labelled text in so many fits the curve instead of the models.
 CURVE_SHARE = 4
 
@@ -127,9 +126,14 @@ def _hashed(column: pd.Series) -> np.ndarray:
     return column.to_numpy(np.int64).view(np.uint64)
 
 
-def discounted(counts: np.ndarray) -> np.ndarray:
-    """Counts less what chance may have added to them, DEVIATIONS times their square root."""
-    return np.maximum(counts - DEVIATIONS * np.sqrt(counts), 0)
+def discounted(counts: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """Counts less the absolute discount of each model, from how many expressions it has counted once and twice."""
+    return np.maximum(counts - (once + 1) / (once + 2 * twice + 1), 0)
+
+
+def _rare(counts: DataFrame) -> np.ndarray:
+    """How many rows have a count of one, and of two, in each model."""
+    return np.array(counts.agg(*(F.count_if(F.col(side) == n) for n in (1, 2) for side in ("t", "o"))).first(), np.float64).reshape(2, 2)
 
 
 def _language_models(rows: DataFrame) -> Model:
@@ -140,14 +144,15 @@ def _language_models(rows: DataFrame) -> Model:
         F.count_if(F.col("t") > 0).alias("t"), F.count_if(F.col("o") > 0).alias("o")
     )
     totals = np.maximum(np.array(words.agg(F.sum("t"), F.sum("o")).first(), np.float64), 1)
+    rare = _rare(words)
     words = words.filter(F.col("t") + F.col("o") >= MIN_COUNT).toPandas()
     counts = _sides(words, ("t", "o"))
-    seen = discounted(counts) / totals
+    seen = discounted(counts, *rare) / totals
     unknown = 1 - seen.sum(axis=0)
     shared = counts.sum(axis=1, keepdims=True) / totals.sum()
     firsts = pairs.groupBy("first").agg(F.sum("t").alias("all_t"), F.sum("o").alias("all_o"))
     common = pairs.filter(F.col("t") + F.col("o") >= MIN_COUNT).join(firsts, "first").toPandas()
-    shares = discounted(_sides(common, ("t", "o"))) / np.maximum(_sides(common, ("all_t", "all_o")), 1)
+    shares = discounted(_sides(common, ("t", "o")), *_rare(pairs)) / np.maximum(_sides(common, ("all_t", "all_o")), 1)
     first, place = np.unique(_hashed(common["first"]), return_inverse=True)
     backoffs = np.stack([1 - np.bincount(place, shares[:, side], minlength=len(first)) for side in (0, 1)], axis=1)
     keys, pair_keys = _hashed(words["word"]), _pair(_hashed(common["first"]), _hashed(common["word"]))

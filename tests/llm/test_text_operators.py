@@ -188,4 +188,4 @@ def test_toxicity_on_held_out_labels(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     rows = toxicity.document_toxicity(spark, folder).filter("held_out").join(labels, "doc_id").toPandas()
     toxic, clean = rows[rows["toxic"] == 1], rows[rows["toxic"] == 0]
-    assert toxic["predicted"].mean() > 0.7 and clean["predicted"].mean() < 0.02
+    assert toxic["predicted"].mean() > 0.8 and clean["predicted"].mean() < 0.02
