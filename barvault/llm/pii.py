@@ -34,6 +34,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "local_phone")
 CONTEXT_CHARS = 40
 THRESHOLD = 0.5
+# The shortest account numbers have this many letters and digits.
+IBAN_CHARS = 15
 
 # Every kind but email holds a digit, which most texts don't.
 # Domain part with its @; the local part is the run of LOCAL characters before it.
@@ -91,6 +93,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check. A match may run on into the next words, so it is also tried up to each space in it."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, end = m.span()
+        at = start + 1
+        while len(number := text[start:end].replace(" ", "")) >= IBAN_CHARS:
+            if mod97(number):
+                yield start, end
+                at = end
+                break
+            end = max(start, text.rfind(" ", start, end))
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the base kinds, by start, then in the order of BASE_KINDS."""
     found = [(start, end, 0) for start, end in _emails(text)] if "@" in text else []
@@ -119,14 +135,12 @@ def find_spans(text: str) -> list[Span]:
     base = base_spans(text)
     found = [(start, end, kind, _score(text, start, end, kind)) for start, end, kind in base]
     taken = [(start, end) for start, end, _ in base]
-    for kind, pattern in (("iban", _IBAN), ("local_phone", _LOCAL_PHONE)) if _DIGIT.search(text) else ():
-        for m in pattern.finditer(text):
-            start, end = m.span()
+    local_phones = (m.span() for m in _LOCAL_PHONE.finditer(text))
+    for kind, places in (("iban", _ibans(text)), ("local_phone", local_phones)) if _DIGIT.search(text) else ():
+        for start, end in places:
             if any(start < e and s < end for s, e in taken):
                 continue
-            if kind == "iban" and not mod97(m[0].replace(" ", "")):
-                continue
-            if kind == "local_phone" and not 7 <= len(_digits(m[0])) <= 15:
+            if kind == "local_phone" and not 7 <= len(_digits(text[start:end])) <= 15:
                 continue
             score = _score(text, start, end, kind)
             if score >= THRESHOLD:

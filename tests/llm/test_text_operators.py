@@ -100,6 +100,7 @@ def test_personal_data():
         ("GB82 WEST 1234 5698 7654 32", "iban"),
     ]
     assert pii.find_spans("4111 1111 1111 1112") == []
+    assert pii.mask("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX") == "IBAN [IBAN] BIC COBADEFFXXX"
     assert pii.mask("call 555-0100-22 now") == "call [LOCAL_PHONE] now"
 
 
