@@ -54,7 +54,7 @@ _BLANK = np.isin(np.arange(256), list(BLANKS))
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of FEATURES numbers for each passage, and the bounds of each text's passages.
 
-    Every text has a passage; without words (or null) it is all zeros.
+    Every text has a passage; that of an empty or null text is all zeros.
     """
     data, bounds = utf8(texts)
     words, word_bounds = word_hashes(texts, fold=True)
