@@ -63,6 +63,8 @@ LISTING_SCHEMA = StructType(
     ]
 )
 
+SERVED_LISTING_SCHEMA = StructType([*LISTING_SCHEMA, StructField("served_at", TimestampType())])
+
 SPLITS_SCHEMA = StructType(
     [
         StructField("ticker", StringType()),

@@ -65,9 +65,12 @@ def verdict(first_ts, last_ts, held_first, held_last):
 
 def judge_against_catalog(arriving: DataFrame, catalog: DataFrame) -> DataFrame:
     """Arriving spans with the span the catalog holds of the same series, and the verdict."""
-    held = catalog.select(*KEY, F.col("first_ts").alias("held_first"), F.col("last_ts").alias("held_last"))
-    joined = arriving.join(held, KEY, "left")
-    return joined.withColumn(
+    held = catalog.select(
+        *(F.col(k).alias(f"_{k}") for k in KEY), F.col("first_ts").alias("held_first"), F.col("last_ts").alias("held_last")
+    )
+    # Null key values match each other, as they do when a series is replaced.
+    joined = arriving.join(held, [arriving[k].eqNullSafe(held[f"_{k}"]) for k in KEY], "left")
+    return joined.drop(*(f"_{k}" for k in KEY)).withColumn(
         "verdict", verdict(F.col("first_ts"), F.col("last_ts"), F.col("held_first"), F.col("held_last"))
     )
 
@@ -150,19 +153,17 @@ def last_bar(catalog: DataFrame, asset_type=None, adjustment=None, timeframe=Non
     return selected.agg(F.max("last_ts").alias("last_ts"))
 
 
-def due_slices(manifest: DataFrame, bars: DataFrame, updates: DataFrame, refresh: bool = False) -> DataFrame:
-    """Which requested archive slices are due, and which the held bars already cover.
+def due_slices(manifest: DataFrame, catalog: DataFrame, updates: DataFrame, refresh: bool = False) -> DataFrame:
+    """Which requested archive slices are due, and which the held series already cover.
 
     A bar archive's slice is its series tags and a ticker prefix (its letter;
-    null: all tickers). Bars are folded to the newest instant per series (a
-    partial aggregate, one row per series), and slices pick their series by
-    tags and ``startswith``.
+    null: all tickers). The catalog gives the newest instant of each series, and
+    slices pick their series by tags and ``startswith``.
     """
-    newest_per_series = broadcast_if_small(bars.groupBy(*KEY).agg(F.max("ts").alias("newest")))
+    held = broadcast_if_small(catalog.select(*KEY, F.col("last_ts").alias("newest")))
     slices = manifest.select(
         "archive_id", "kind", "asset_type", "adjustment", "timeframe", "letter", "is_delisted"
     )
-    held = newest_per_series
     matched = slices.join(
         held,
         (slices.kind == "bars")
@@ -197,7 +198,6 @@ def series_staleness(bars: DataFrame, updates: DataFrame) -> DataFrame:
     """
     newest = bars.groupBy(*KEY).agg(F.max("ts").alias("last_ts"))
     # One update per asset type: bounded by the asset-type domain.
-    # One update per asset type: bounded by the asset-type domain.
     dated = newest.join(F.broadcast(updates.select("asset_type", "last_update")), "asset_type", "left").withColumn(
         "last_date", new_york_date(F.col("last_ts"))
     )

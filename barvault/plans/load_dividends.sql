@@ -1,7 +1,7 @@
 -- load_dividends: the expected result, stated in DuckDB SQL over the raw input tables.
 WITH latest_dividends AS (
     SELECT archive_id FROM archives WHERE kind = 'dividends'
-    ORDER BY fetched_at DESC, archive_id DESC LIMIT 1
+    QUALIFY row_number() OVER (PARTITION BY asset_type ORDER BY fetched_at DESC, archive_id DESC) = 1
 ),
 meta_dividends AS (
     SELECT DISTINCT archive_id, member, line_no, regexp_replace(line, '\r$', '') AS text

@@ -135,9 +135,9 @@ def restated_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def due_slices(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """Status of every requested slice, judged by the catalog of a store that holds the bars."""
+    store = BarStore(spark, work_folder(spark, "due-slices"))
+    store.seed(tables.stored_bars(spark, folder))
     return spans.due_slices(
-        tables.archives(spark, folder),
-        tables.stored_bars(spark, folder),
-        tables.source_updates(spark, folder),
-        refresh=refresh,
+        tables.archives(spark, folder), store.catalog(), tables.source_updates(spark, folder), refresh=refresh
     )

@@ -1,10 +1,10 @@
-"""Ticker listings: who held a symbol and when, one served listing per asset type.
+"""Ticker listings: who held a symbol and when, served whole for one asset type at a time.
 
 A listing line is ``ticker,name,first date,last date``; a name may hold
 commas, so the symbol is the first field, the dates the last two and the name
-everything between. One malformed line invalidates its asset type's whole
-listing, which is then reported and not stored. The validity vote is a
-partial aggregate per asset type.
+everything between. One malformed line invalidates its whole serving, which is then
+reported and not stored. The validity vote is a partial aggregate per serving. Lines
+of several servings carry the time of theirs in ``served_at``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from barvault.functions.text import iso_to_date, split_fields, strip_cr
 from barvault.model import DELISTED_SUFFIX, LISTING_COLUMNS
 
 
+def _serving(lines: DataFrame) -> list[str]:
+    return [name for name in ("asset_type", "served_at") if name in lines.columns]
+
+
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Listing rows with their parse ``problem`` (null when sound); blanks and headers dropped."""
     text = strip_cr(F.col("line"))
@@ -30,7 +34,7 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     name = F.regexp_replace(F.trim(middle), r'^"(.*)"$', "$1")
     problem = F.when(n < 4, F.lit("fields")).when(start.isNull() | end.isNull(), F.lit("date"))
     return rows.select(
-        "asset_type",
+        *_serving(lines),
         "line_no",
         F.regexp_replace(symbol, DELISTED_SUFFIX + "$", "").alias("ticker"),
         name.alias("full_name"),
@@ -43,16 +47,23 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
 
 
 def listing_status(parsed: DataFrame) -> DataFrame:
-    """Per asset type: listing rows, malformed rows and whether the listing is valid."""
-    return parsed.groupBy("asset_type").agg(
+    """Per serving: listing rows, malformed rows and whether it is valid. A serving without a listing row has no status."""
+    return parsed.groupBy(*_serving(parsed)).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("problem").isNotNull().cast("long")).alias("malformed"),
-    ).withColumn("valid", (F.col("malformed") == 0) & (F.col("rows") > 0))
+    ).withColumn("valid", F.col("malformed") == 0)
+
+
+def last_valid(status: DataFrame) -> DataFrame:
+    """The last valid serving of each asset type: ``asset_type`` and, where there are several servings, ``served_at``."""
+    valid = status.filter("valid")
+    if "served_at" not in status.columns:
+        return valid.select("asset_type")
+    return valid.groupBy("asset_type").agg(F.max("served_at").alias("served_at"))
 
 
 def valid_listing(lines: DataFrame) -> DataFrame:
     """Rows of every asset type whose listing is valid, in listing column order."""
     parsed = parse_listing_lines(lines)
-    valid = listing_status(parsed).filter(F.col("valid")).select("asset_type")
-    # Valid asset types: bounded by the asset-type domain.
-    return parsed.join(F.broadcast(valid), "asset_type", "left_semi").select(*LISTING_COLUMNS)
+    # One serving per asset type: bounded by the asset-type domain.
+    return parsed.join(F.broadcast(last_valid(listing_status(parsed))), _serving(lines), "left_semi").select(*LISTING_COLUMNS)

@@ -1,9 +1,9 @@
 """Metafiles: splits, dividends and futures roll dates, one member per ticker or root.
 
-Each load takes the newest archive of its kind by ``(fetched_at, archive_id)``,
-drops notes and sidecars, strips CR endings, skips blank lines and parses each
-``date,value`` line against a declared schema. A line that does not parse
-fails the load before anything is written.
+An archive replaces what earlier ones of its kind and asset type delivered. Notes and
+sidecars are dropped, CR endings stripped and blank lines skipped; every other line
+must parse as ``date,value`` against a declared schema, and an archive with a line that
+does not, or without any member of a ticker, is damaged as a whole.
 """
 
 from __future__ import annotations
@@ -19,20 +19,16 @@ from barvault.functions.text import DATE_PATTERN, iso_to_date, split_fields, str
 VALUE_COLUMNS = {"splits": "ratio", "dividends": "amount", "contract_dates": "contract"}
 
 
-def latest_archive(manifest: DataFrame, kind: str) -> DataFrame:
-    """One-row frame with the newest archive of ``kind`` (empty if there is none)."""
+def newest_archives(manifest: DataFrame, kind: str) -> DataFrame:
+    """The newest archive of ``kind`` for each asset type (null is a type of its own): ``archive_id, asset_type``."""
     of_kind = manifest.filter(F.col("kind") == kind)
-    newest = of_kind.agg(F.max(F.struct("fetched_at", "archive_id")).alias("m"))
-    return newest.select(F.col("m.archive_id").alias("archive_id"), F.lit(kind).alias("kind")).join(
-        of_kind.select("archive_id", "asset_type"), "archive_id"
-    )
+    newest = of_kind.groupBy("asset_type").agg(F.max(F.struct("fetched_at", "archive_id")).alias("m"))
+    return newest.select(F.col("m.archive_id").alias("archive_id"), "asset_type")
 
 
-def metafile_text(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """Non-blank lines of the newest ``kind`` archive's data members, with the ticker."""
-    # At most one row: the newest archive of the kind.
-    newest = F.broadcast(latest_archive(manifest, kind))
-    kept = lines.join(newest, "archive_id").filter(~is_note_or_sidecar(F.col("member")))
+def metafile_text(archives: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+    """Non-blank lines of the data members of ``archives`` (``archive_id, asset_type``), with the ticker."""
+    kept = lines.join(broadcast_if_small(archives), "archive_id").filter(~is_note_or_sidecar(F.col("member")))
     text = strip_cr(F.col("line"))
     return (
         kept.withColumn("text", text)
@@ -41,9 +37,9 @@ def metafile_text(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame
     )
 
 
-def parse_metafile(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """Typed rows ``(ticker, date, <value>, asset_type)`` plus ``problem`` (null when sound)."""
-    rows = metafile_text(manifest, lines, kind)
+def parse_metafile(archives: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+    """Typed rows ``(ticker, date, <value>, asset_type)`` of ``archives`` plus ``problem`` (null when sound)."""
+    rows = metafile_text(archives, lines, kind)
     fields = split_fields(F.col("text"))
     date_text = F.get(fields, 0)
     value_text = F.get(fields, 1)
@@ -73,8 +69,8 @@ class MalformedMetafile(ValueError):
 
 
 def checked_metafile(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """Rows of the newest ``kind`` archive; raises :class:`MalformedMetafile` on a bad line."""
-    parsed = parse_metafile(manifest, lines, kind)
+    """Rows of each asset type's newest ``kind`` archive; raises :class:`MalformedMetafile` on a bad line."""
+    parsed = parse_metafile(newest_archives(manifest, kind), lines, kind)
     bad = parsed.filter(F.col("problem").isNotNull()).select("member", "line_no", "problem", "line").limit(5).collect()
     if bad:
         shown = "; ".join(f"{r['member']}:{r['line_no']} {r['problem']} {r['line']!r}" for r in bad)
@@ -82,6 +78,17 @@ def checked_metafile(manifest: DataFrame, lines: DataFrame, kind: str) -> DataFr
     return parsed.select("ticker", "date", VALUE_COLUMNS[kind], "asset_type")
 
 
+def sound_archives(archives: DataFrame, lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``(archive_id, asset_type, sound)``: whether an archive has a ticker member and no line that fails to parse."""
+    members = lines.filter(~is_note_or_sidecar(F.col("member"))).select("archive_id").distinct()
+    damaged = parsed.filter(F.col("problem").isNotNull()).select("archive_id").distinct()
+    return (
+        archives.join(members.withColumn("_named", F.lit(True)), "archive_id", "left")
+        .join(damaged.withColumn("_damaged", F.lit(True)), "archive_id", "left")
+        .select("archive_id", "asset_type", (F.col("_named").isNotNull() & F.col("_damaged").isNull()).alias("sound"))
+    )
+
+
 def inferred_metafile_scan(
     spark: SparkSession, manifest: DataFrame, lines: DataFrame, staging: str, kind: str | None = None
 ) -> DataFrame:

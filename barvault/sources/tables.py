@@ -4,6 +4,9 @@
 ``metafile_lines`` hold the text lines of the archives' members, one row per
 line; ``listing_lines`` the served ticker listings; ``stored_bars`` a bar table
 already held; ``source_updates`` the vendor's last update per asset type.
+``fresh_archives`` and ``fresh_lines`` hold what arrived after those, bars and side
+files together; ``listing_servings`` every listing each time it was served; ``feed_lines``
+a live feed of one-minute bar lines.
 Manifest and line tables may carry exact copies of a row; the readers here
 remove them with a plain ``distinct`` (a hash aggregate), which equals a
 de-duplication on their natural keys because copies agree on every column.
@@ -47,6 +50,21 @@ def listing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listing_lines").distinct()
 
 
+def fresh_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of newly arrived archives, one row per archive_id."""
+    return read_table(spark, folder, "fresh_archives").distinct()
+
+
+def fresh_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Member lines of newly arrived archives as delivered, copies included."""
+    return read_table(spark, folder, "fresh_lines")
+
+
+def listing_servings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing lines by serving, one row per (asset_type, served_at, line_no) (copies are exact)."""
+    return read_table(spark, folder, "listing_servings").distinct()
+
+
 def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
     """A held bar table with the 11 store columns, in store order, repeats kept."""
     df = spark.read.schema(BARS_SCHEMA).parquet(table_path(folder, "stored_bars"))

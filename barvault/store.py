@@ -6,8 +6,10 @@
     root/catalog/<random name>/*.parquet  one span per series
     root/catalog_versions/                names the folder of each complete catalog version; the newest wins
     root/listing/asset_type=.../          one snapshot per asset type
-    root/splits/  root/dividends/  root/contract_dates/   snapshots, replaced whole
-    root/journal/                         one row per archive a sweep has finished
+    root/splits/  root/dividends/  root/contract_dates/   one folder per asset type and archive
+    root/journal/                         one row per archive that has been filed
+    root/filings/archive_id=.../          the series each filed archive brought bars for
+    root/refusals/archive_id=.../         why an archive was refused, ticker by ticker
 
 A store may sit on a read-only *base*: a held bar table in any layout (for
 example the table a store is migrated from). Nothing is copied from it; a
@@ -19,8 +21,10 @@ series and time before the write so a hot series spreads over many tasks and
 every file holds one contiguous, sorted stretch of one series. Replacing a
 series is a dynamic partition overwrite of exactly the series written. The
 catalog is never rewritten in place: each change goes to a folder of its own, and
-one row in ``catalog_versions`` makes it current once it is complete. What a
-stopped job leaves behind is never read and never in the way.
+one row in ``catalog_versions`` makes it current once it is complete. A side
+table's rows are current when the journal names their archive as the last one filed
+for its kind and asset type. What a stopped job leaves behind is never read and
+never in the way.
 """
 
 from __future__ import annotations
@@ -31,23 +35,49 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from barvault.functions.frames import broadcast_if_small
-from barvault.model import BAR_COLUMNS, BARS_SCHEMA, CATALOG_COLUMNS, CATALOG_SCHEMA, KEY, LISTING_SCHEMA
+from barvault.model import (
+    BAR_COLUMNS,
+    BARS_SCHEMA,
+    CATALOG_COLUMNS,
+    CATALOG_SCHEMA,
+    CONTRACT_DATES_SCHEMA,
+    DIVIDENDS_SCHEMA,
+    KEY,
+    LISTING_SCHEMA,
+    SPLITS_SCHEMA,
+)
 from barvault.operators.selection import check_session, read_bars
-from barvault.operators.spans import catalog_upsert, rebuild_catalog
+from barvault.operators.spans import catalog_upsert, last_bar, rebuild_catalog
 
 JOURNAL_SCHEMA = StructType(
     [
         StructField("archive_id", LongType()),
         StructField("seq", IntegerType()),
+        StructField("kind", StringType()),
+        StructField("asset_type", StringType()),
         StructField("outcome", StringType()),
         StructField("tickers", LongType()),
         StructField("rows", LongType()),
     ]
 )
 
+FILINGS_SCHEMA = StructType([StructField("archive_id", LongType()), *(CATALOG_SCHEMA[c] for c in CATALOG_COLUMNS)])
+
+REFUSALS_SCHEMA = StructType(
+    [
+        StructField("archive_id", LongType()),
+        StructField("outcome", StringType()),
+        StructField("catalog_version", IntegerType()),
+        StructField("ticker", StringType()),
+        *(StructField(name, TimestampType()) for name in ("held_first", "held_last", "first_ts", "last_ts")),
+    ]
+)
+
+SIDE_SCHEMAS = {"splits": SPLITS_SCHEMA, "dividends": DIVIDENDS_SCHEMA, "contract_dates": CONTRACT_DATES_SCHEMA}
+
 VERSIONS_SCHEMA = StructType([StructField("version", IntegerType()), StructField("folder", StringType())])
 
 # Rows per bar file; the range partitioning already keeps files to one series.
@@ -87,7 +117,7 @@ class BarStore:
 
     # ------------------------------------------------------------------ reads
 
-    def _read(self, table: str, schema: StructType, sub: str | None = None) -> DataFrame | None:
+    def _read(self, table: str, schema: StructType | str, sub: str | None = None) -> DataFrame | None:
         base = self.path(table)
         try:
             reader = self.spark.read.schema(schema)
@@ -99,6 +129,11 @@ class BarStore:
                 return None
             raise
 
+    def read_table(self, table: str, schema: StructType | str) -> DataFrame:
+        """A table of the store; typed and empty before it is first written."""
+        df = self._read(table, schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
     def filed_bars(self, prefix: str | None = None) -> DataFrame:
         """Bars filed into this store's own tree (under a directory prefix, if given)."""
         df = self._read("bars", BARS_SCHEMA, prefix)
@@ -110,8 +145,9 @@ class BarStore:
         """Base rows of series never filed here, then the filed rows."""
         if self.base is None:
             return filed
-        filed_keys = broadcast_if_small(filed.select(*KEY).distinct())
-        return self.base.join(filed_keys, KEY, "left_anti").select(*BAR_COLUMNS).unionByName(filed)
+        filed_keys = broadcast_if_small(filed.select(*(F.col(k).alias(f"_{k}") for k in KEY)).distinct())
+        same_series = [self.base[k].eqNullSafe(filed_keys[f"_{k}"]) for k in KEY]
+        return self.base.join(filed_keys, same_series, "left_anti").select(*BAR_COLUMNS).unionByName(filed)
 
     def all_bars(self) -> DataFrame:
         """Every stored bar as the 11 store columns; typed and empty before any ingest."""
@@ -157,6 +193,12 @@ class BarStore:
                 .parquet(self.path("bars"))
             )
 
+    def _replace(self, table: str, df: DataFrame, *keys: str) -> None:
+        """Write ``df``, replacing only the partitions of ``keys`` that it holds."""
+        writer = df.coalesce(1).write.mode("overwrite").option("compression", "zstd").partitionBy(*keys)
+        with micros_timestamps(self.spark):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
     # ---------------------------------------------------------------- catalog
 
     def _current_catalog(self) -> tuple[int, str | None]:
@@ -219,14 +261,65 @@ class BarStore:
     def listing(self) -> DataFrame:
         return self.read_snapshot("listing", LISTING_SCHEMA)
 
+    def write_side_rows(self, kind: str, rows: DataFrame) -> None:
+        """Write side-table rows of ``kind`` with their ``archive_id``. They become current once the journal has their archive."""
+        self._replace(kind, rows, "asset_type", "archive_id")
+
+    def side_table(self, kind: str, missing_ok: bool = False) -> DataFrame:
+        """Splits, dividends or contract dates: per asset type the rows of the last archive filed.
+
+        If no archive of the kind was ever filed, ``FileNotFoundError``, or no rows with ``missing_ok``.
+        """
+        filed = self.journal().filter((F.col("kind") == kind) & (F.col("outcome") == "filed"))
+        # One archive per asset type: bounded by the asset-type domain.
+        current = [r.archive_id for r in filed.groupBy("asset_type").agg(F.max_by("archive_id", "seq").alias("archive_id")).collect()]
+        if not current and not missing_ok:
+            raise FileNotFoundError(f"no {kind} archive has been filed into {self.root}")
+        schema = SIDE_SCHEMAS[kind]
+        rows = self.read_table(kind, StructType([*schema, StructField("archive_id", LongType())]))
+        return rows.filter(F.col("archive_id").isin(current)).select(*schema.names)
+
+    def splits(self) -> DataFrame:
+        return self.side_table("splits")
+
+    def dividends(self) -> DataFrame:
+        return self.side_table("dividends")
+
+    def contract_dates(self) -> DataFrame:
+        return self.side_table("contract_dates")
+
+    def last_bar(self, asset_type=None, adjustment=None, timeframe=None, ticker_prefix=None):
+        """The newest instant of a partial series key and ticker prefix, from the catalog; None if nothing matches."""
+        return last_bar(self.catalog(), asset_type, adjustment, timeframe, ticker_prefix).first()[0]
+
     # ---------------------------------------------------------------- journal
 
     def journal(self) -> DataFrame:
-        df = self._read("journal", JOURNAL_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], JOURNAL_SCHEMA)
-
-    def record(self, entries: DataFrame) -> None:
-        entries.select(*JOURNAL_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("journal"))
+        return self.read_table("journal", JOURNAL_SCHEMA)
+
+    def record(self, archive_id: int, kind: str, asset_type: str | None, outcome: str, tickers: int | None, rows: int) -> None:
+        """Enter one archive in the journal, after everything it changes is written."""
+        last = self.journal().agg(F.max("seq")).first()[0]
+        entry = (archive_id, 0 if last is None else last + 1, kind, asset_type, outcome, tickers, rows)
+        self.spark.createDataFrame([entry], JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("journal"))
+
+    def write_filing(self, spans: DataFrame) -> None:
+        """Keep which series an archive brought, with their spans (columns as in FILINGS_SCHEMA)."""
+        self._replace("filings", spans.select(*FILINGS_SCHEMA.names), "archive_id")
+
+    def last_filings(self) -> DataFrame:
+        """Per filed series, the archive that filed it last (``archive_id``)."""
+        filings = self.read_table("filings", FILINGS_SCHEMA)
+        filed = broadcast_if_small(self.journal().filter(F.col("outcome") == "filed").select("archive_id", "seq"))
+        return filings.join(filed, "archive_id").groupBy(*KEY).agg(F.max_by("archive_id", "seq").alias("archive_id"))
+
+    def write_refusal(self, refusal: DataFrame) -> None:
+        """Keep why an archive was refused (columns as in REFUSALS_SCHEMA); a later refusal of it replaces the first."""
+        self._replace("refusals", refusal.select(*REFUSALS_SCHEMA.names), "archive_id")
+
+    def refusals(self) -> DataFrame:
+        """Each refused archive's conflicting tickers with both spans, or one row without a ticker for another refusal."""
+        return self.read_table("refusals", REFUSALS_SCHEMA).select(*REFUSALS_SCHEMA.names)
 
     def seed(self, bars: DataFrame) -> None:
         """Put a held bar table under an empty store as its base and publish its catalog.
