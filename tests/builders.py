@@ -1,12 +1,11 @@
-"""Small hand-built inputs: archive manifests, member lines, metafile and listing lines.
+"""Small inputs for tests: manifests of archives and the lines of their members.
 
-All tickers, prices and dates here are made up for the tests; they are not market data.
+All symbols, prices and dates are made up; they are not market data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 MANIFEST_SCHEMA = (
     "archive_id bigint, archive string, kind string, asset_type string, adjustment string, "
@@ -15,28 +14,27 @@ MANIFEST_SCHEMA = (
 LINES_SCHEMA = "archive_id bigint, member string, line_no int, line string"
 LISTING_SCHEMA = "asset_type string, line_no bigint, line string"
 
-_clock = itertools.count()
+UTC = dt.timezone.utc
+BAR_TAGS = {"adjustment": "UNADJUSTED", "timeframe": "30min", "period": "full"}
 
 
-def archive(archive_id, kind="bars", asset_type="stock", adjustment="adj_split", timeframe="1day",
-            period="full", letter=None, delisted=False, fetched_at=None):
-    fetched_at = fetched_at or dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=next(_clock))
-    if kind != "bars":
-        adjustment = timeframe = period = None
-    name = f"{asset_type}_{kind}_{archive_id}.zip"
-    return (archive_id, name, kind, asset_type, adjustment, timeframe, period, letter, delisted, fetched_at)
+def archive(archive_id, kind="bars", asset_type="fx", letter=None, delisted=False, **tags):
+    """A manifest row; archives arrive in the order of their ids, one a minute."""
+    tags = {**BAR_TAGS, **tags} if kind == "bars" else {}
+    arrived = dt.datetime(2031, 3, 3, 8, tzinfo=UTC) + dt.timedelta(minutes=archive_id)
+    name = f"{kind}-{archive_id}.zip"
+    return (archive_id, name, kind, asset_type, *(tags.get(t) for t in BAR_TAGS), letter, delisted, arrived)
 
 
-def daily_lines(start: dt.date, days: int, close: float = 1.5) -> list[str]:
-    """One six-field daily bar stamped 16:00 per calendar day, weekends included."""
-    return [f"{start + dt.timedelta(days=i):%Y-%m-%d} 16:00:00,1.0,2.0,0.5,{close},100" for i in range(days)]
+def half_hours(first, last, price=40.25):
+    """Five-field bars, one every half hour of 2031-02-10 from number ``first`` to ``last`` (New York time)."""
+    start = dt.datetime(2031, 2, 10)
+    return [f"{start + dt.timedelta(minutes=30 * i)},{price},{price + 3},{price - 2},{price + i}" for i in range(first, last + 1)]
 
 
 def member(archive_id, name, lines):
     """Rows of one member; an empty member is a single marker row with line_no 0."""
-    if not lines:
-        return [(archive_id, name, 0, None)]
-    return [(archive_id, name, i, text) for i, text in enumerate(lines, 1)]
+    return [(archive_id, name, i, text) for i, text in enumerate(lines, 1)] or [(archive_id, name, 0, None)]
 
 
 def frames(spark, manifest_rows, line_rows):

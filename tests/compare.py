@@ -8,15 +8,19 @@ import os
 
 import duckdb
 
-TABLES = ("archives", "payload_lines", "stored_bars", "metafile_lines", "listing_lines", "source_updates")
+TABLES = (
+    *("archives", "payload_lines", "stored_bars", "metafile_lines", "listing_lines", "source_updates"),
+    *("fresh_archives", "fresh_lines", "listing_servings", "feed_lines"),
+)
 REL_TOL = 1e-9
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of ``sql``; ``views`` names the table to read in place of another."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+        path = os.path.join(folder, f"{(views or {}).get(name, name)}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
@@ -57,9 +61,9 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same(df, folder: str, sql: str, label: str = "") -> None:
+def assert_same(df, folder: str, sql: str, label: str = "", views: dict[str, str] | None = None) -> None:
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(folder, sql)
+    d_cols, d_rows = duckdb_rows(folder, sql, views)
     assert s_cols == d_cols, f"{label}: columns differ: {s_cols} vs {d_cols}"
     left = sorted((tuple(normal(v) for v in r) for r in s_rows), key=_sort_key)
     right = sorted((tuple(normal(v) for v in r) for r in d_rows), key=_sort_key)

@@ -1,241 +1,187 @@
-"""Ingest: the reconcile rule, refusals, the journal and resuming a stopped sweep."""
+"""Filing archives: what is accepted, what stops a run, and what a stopped run leaves."""
 
-import datetime as dt
+import os
+import tempfile
+import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from barvault.functions.frames import work_folder
 from barvault.operators.spans import rebuild_catalog, span_reconcile
-from barvault.plans.ingest import ingest_archive, ingest_sweep
+from barvault.plans import ingest
 from barvault.store import BarStore
-from tests.builders import archive, daily_lines, frames, member
-
-UTC = dt.timezone.utc
-
-
-def new_store(spark, name):
-    return BarStore(spark, work_folder(spark, name))
-
-
-def sweep_one(spark, store, archive_row, members):
-    manifest, lines = frames(spark, [archive_row], [row for m in members for row in member(*m)])
-    return ingest_sweep(store, lines, manifest).collect()[0]
-
-
-def span(store, ticker):
-    row = store.catalog().filter(F.col("ticker") == ticker).first()
-    return row.first_ts.astimezone(UTC).date(), row.last_ts.astimezone(UTC).date(), row.rows
-
-
-def snapshot(store):
-    bars = sorted(tuple(r) for r in store.all_bars().select(F.unix_micros("ts"), "close", "ticker").collect())
-    catalog = sorted(tuple(r) for r in store.catalog().select("ticker", F.unix_micros("first_ts"), "rows").collect())
-    return bars, catalog
-
-
-def test_refile_extend_and_conflict(spark):
-    store = new_store(spark, "test-refile")
-    name = "CAT_full_1day_adj_split.txt"
-    first = sweep_one(spark, store, archive(11), [(11, name, daily_lines(dt.date(2020, 1, 1), 3))])
-    assert (first.outcome, first.rows) == ("filed", 3)
-    again = sweep_one(spark, store, archive(12), [(12, name, daily_lines(dt.date(2020, 1, 1), 3))])
-    assert again.outcome == "filed" and store.all_bars().count() == 3
-    longer = sweep_one(spark, store, archive(13), [(13, name, daily_lines(dt.date(2020, 1, 1), 5))])
-    assert longer.outcome == "filed" and store.all_bars().count() == 5
-    before = snapshot(store)
-    shifted = sweep_one(spark, store, archive(14), [(14, name, daily_lines(dt.date(2021, 1, 1), 5))])
-    assert (shifted.outcome, shifted.rows) == ("refused_conflict", 0)
-    assert snapshot(store) == before
-
-
-def test_catalog_spans_and_refusal(spark):
-    store = new_store(spark, "test-spans")
-    name = "AAPL_full_1day_adj_split.txt"
-    sweep_one(spark, store, archive(21), [(21, name, daily_lines(dt.date(2020, 1, 1), 5))])
-    assert span(store, "AAPL") == (dt.date(2020, 1, 1), dt.date(2020, 1, 5), 5)
-    sweep_one(spark, store, archive(22), [(22, name, daily_lines(dt.date(2020, 1, 1), 8))])
-    assert span(store, "AAPL") == (dt.date(2020, 1, 1), dt.date(2020, 1, 8), 8)
-    before = snapshot(store)
-    late = sweep_one(spark, store, archive(23), [(23, name, daily_lines(dt.date(2020, 1, 3), 20))])
-    assert late.outcome == "refused_conflict"
-    assert snapshot(store) == before
-    shorter = sweep_one(spark, store, archive(24), [(24, name, daily_lines(dt.date(2020, 1, 1), 4))])
-    assert shorter.outcome == "refused_conflict"
-    assert snapshot(store) == before
-
-
-def test_delisted_suffix_is_kept(spark):
-    store = new_store(spark, "test-delisted")
-    row = archive(31, delisted=True)
-    result = sweep_one(spark, store, row, [(31, "UTRS-DELISTED_full_1day_adj_split.txt", daily_lines(dt.date(2010, 6, 1), 3))])
-    assert result.outcome == "filed"
-    assert [r.ticker for r in store.catalog().collect()] == ["UTRS-DELISTED"]
-
-
-def test_sweep_stops_at_first_refusal_and_resumes(spark):
-    lines_a = daily_lines(dt.date(2020, 1, 1), 4)
-    manifest_rows = [
-        archive(41, adjustment="UNADJUSTED"),
-        archive(42, adjustment="UNADJUSTED"),
-        archive(43, adjustment="UNADJUSTED"),
-        archive(44, adjustment="UNADJUSTED"),
-    ]
-    line_rows = (
-        member(41, "AAA_full_1day_UNADJUSTED.txt", lines_a)
-        + member(41, "ZZZ_full_1day_UNADJUSTED.txt", [])
-        + member(42, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 6))
-        + member(42, "BBB_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 2, 1), 2))
-        + member(43, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2019, 1, 1), 2))
-        + member(44, "CCC_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 2))
-    )
-    manifest, lines = frames(spark, manifest_rows, line_rows)
-
-    straight = new_store(spark, "test-sweep-straight")
-    outcomes = {r.archive_id: (r.outcome, r.tickers, r.rows) for r in ingest_sweep(straight, lines, manifest).collect()}
-    assert outcomes == {
-        41: ("filed", 2, 4),
-        42: ("filed", 2, 8),
-        43: ("refused_conflict", 1, 0),
-        44: ("not_run", 1, 0),
+from tests.builders import archive, frames, half_hours, member
+
+
+@pytest.fixture
+def store(spark):
+    return BarStore(spark, work_folder(spark, "test-ingest"))
+
+
+def run(store, archives, members, **options):
+    """Outcome and rows by archive; ``members`` maps (archive, file name) to lines."""
+    rows = [row for (archive_id, name), lines in members.items() for row in member(archive_id, name, lines)]
+    manifest, lines = frames(store.spark, archives, rows)
+    found = ingest.update_store(store, manifest, ingest.from_table(lines), **options).collect()
+    return {r.archive_id: (r.outcome, r.rows) for r in found}
+
+
+def held(store):
+    """Per ticker the closes in order of time, and the rows the catalog counts."""
+    bars = store.all_bars().groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("ts", "close"))).alias("bars")).collect()
+    counts = {r.ticker: r.rows for r in store.catalog().collect()}
+    assert counts == {r.ticker: len(r.bars) for r in bars}
+    return {r.ticker: [bar.close for bar in r.bars] for r in bars}
+
+
+def test_a_longer_history_replaces_a_series_whole(store):
+    outcomes = run(store, [archive(1), archive(2)], {(1, "QORVEX_a.txt"): half_hours(4, 9), (2, "QORVEX_b.txt"): half_hours(4, 14, 71.5)})
+    assert outcomes == {1: ("filed", 6), 2: ("filed", 11)}
+    assert held(store) == {"QORVEX": [71.5 + i for i in range(4, 15)]}
+
+
+@pytest.mark.parametrize("first, last", [(3, 12), (5, 12), (4, 8)])
+def test_a_contradicting_history_changes_nothing(store, first, last):
+    run(store, [archive(1)], {(1, "QORVEX_a.txt"): half_hours(4, 9), (1, "LUMTAR_a.txt"): half_hours(0, 1)})
+    before, version = held(store), store.catalog_version()
+    members = {(2, "QORVEX_b.txt"): half_hours(first, last), (2, "LUMTAR_b.txt"): half_hours(0, 7), (3, "NEUVAR_c.txt"): half_hours(1, 1)}
+    assert run(store, [archive(2), archive(3)], members) == {2: ("refused_conflict", 0), 3: ("not_run", 0)}
+    assert (held(store), store.catalog_version()) == (before, version)
+    refusal = store.refusals().select("ticker", "catalog_version", F.col("first_ts") == F.col("held_first")).collect()
+    assert [tuple(r) for r in refusal] == [("QORVEX", version, first == 4)]
+
+
+@pytest.mark.parametrize(
+    "tags, lines, outcome",
+    [
+        ({"adjustment": "adj_splitdiv", "period": "month"}, half_hours(0, 2), "refused_restated"),
+        ({"adjustment": "adj_splitdiv", "period": "month", "delisted": True}, half_hours(0, 2), "filed"),
+        ({"asset_type": None}, half_hours(0, 2), "refused_untagged"),
+        # Made-up damage: a price that is a word.
+        ({}, [*half_hours(0, 2), "2031-02-10 07:00:00,4,five,3,4"], "refused_damaged"),
+        ({}, [], "filed"),
+    ],
+)
+def test_outcome_of_a_single_archive(store, tags, lines, outcome):
+    assert run(store, [archive(6, **tags)], {(6, "QORVEX_x.txt"): lines}) == {6: (outcome, len(lines) if outcome == "filed" else 0)}
+    assert {(r.outcome, r.ticker) for r in store.refusals().collect()} == ({(outcome, None)} if outcome != "filed" else set())
+
+
+def test_series_without_an_adjustment_match_each_other(store):
+    archives = [archive(1, adjustment=None), archive(2, adjustment=None), archive(3, adjustment=None)]
+    members = {(1, "QORVEX_a.txt"): half_hours(2, 5), (2, "QORVEX_b.txt"): half_hours(2, 6), (3, "QORVEX_c.txt"): half_hours(3, 9)}
+    assert run(store, archives, members) == {1: ("filed", 4), 2: ("filed", 5), 3: ("refused_conflict", 0)}
+    assert [len(closes) for closes in held(store).values()] == [5]
+
+
+def test_nothing_behind_a_refusal_is_read(store):
+    manifest, lines = frames(store.spark, [archive(1), archive(2, asset_type=None), archive(3)], member(1, "QORVEX_a.txt", half_hours(0, 3)))
+    asked = []
+
+    def read(ids):
+        asked.append(ids)
+        return ingest.from_table(lines)(ids)
+
+    assert [r.outcome for r in ingest.update_store(store, manifest, read).collect()] == ["filed", "refused_untagged", "not_run"]
+    assert asked == [[1]]
+
+
+def test_bars_and_side_tables_are_filed_in_one_order(store):
+    archives = [archive(1, "splits", "stock"), archive(2, "splits", "etf"), archive(3), archive(4, "dividends", "stock"), archive(5, "splits", "stock")]
+    members = {
+        (1, "OMBRIX.txt"): ["2030-06-03,5", "2030-06-03,5"],
+        (2, "OMBRIX.txt"): ["2029-01-15,2.5e-01\r", ""],
+        (3, "QORVEX_a.txt"): half_hours(0, 3),
+        (4, "OMBRIX_divs.txt"): ["2030-09-09,0.35"],
+        (5, "OMBRIX.txt"): ["2030-06-03,5", "2030-06-31,5"],  # there is no such day
     }
-
-    stopped = new_store(spark, "test-sweep-stopped")
-    partial = {r.archive_id: r.outcome for r in ingest_sweep(stopped, lines, manifest, stop_after=1).collect()}
-    assert partial == {41: "filed", 42: "not_run", 43: "not_run", 44: "not_run"}
-    resumed = {r.archive_id: (r.outcome, r.tickers, r.rows) for r in ingest_sweep(stopped, lines, manifest).collect()}
-    assert resumed == outcomes
-    assert snapshot(stopped) == snapshot(straight)
-    again = {r.archive_id: r.outcome for r in ingest_sweep(stopped, lines, manifest).collect()}
-    assert again == {k: v[0] for k, v in outcomes.items()}
-    assert snapshot(stopped) == snapshot(straight)
-
-
-def test_catalog_equals_rebuild(spark):
-    store = new_store(spark, "test-catalog-rebuild")
-    sweep_one(spark, store, archive(51), [(51, "AAA_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4)),
-                                          (51, "BBB_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 2))])
-    rebuilt = sorted(tuple(r) for r in rebuild_catalog(store.all_bars()).collect())
-    assert sorted(tuple(r) for r in store.catalog().collect()) == rebuilt
-
-
-def test_refusals_before_parsing(spark):
-    store = new_store(spark, "test-refusals")
-    good = daily_lines(dt.date(2020, 1, 1), 2)
-    restated = sweep_one(spark, store, archive(61, period="week"), [(61, "AAA_week_1day_adj_split.txt", good)])
-    assert restated.outcome == "refused_restated"
-    delisted = sweep_one(spark, store, archive(62, period="week", delisted=True), [(62, "DDD-DELISTED_week_1day_adj_split.txt", good)])
-    assert delisted.outcome == "filed"
-    untagged = sweep_one(spark, store, archive(63, asset_type=None), [(63, "EEE_full_1day_adj_split.txt", good)])
-    assert untagged.outcome == "refused_untagged"
-    # A made-up spliced line: one stamp cut off with a later bar run into it.
-    spliced = good + ["2024-01-02 09:2024-01-05 10:00:00,10,11,9,10.5,7"]
-    damaged = sweep_one(spark, store, archive(64), [(64, "FFF_full_1day_adj_split.txt", spliced)])
-    assert damaged.outcome == "refused_damaged"
-    assert sorted(r.ticker for r in store.catalog().collect()) == ["DDD-DELISTED"]
-
-
-def test_ingest_one_archive_verdicts(spark):
-    store = new_store(spark, "test-one")
-    sweep_one(spark, store, archive(71), [(71, "AAA_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4)),
-                                          (71, "BBB_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4))])
-    manifest, lines = frames(
-        spark,
-        [archive(72)],
-        member(72, "AAA_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4))
-        + member(72, "BBB_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 6))
-        + member(72, "CCC_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 1))
-        + member(72, "DDD_full_1day_adj_split.txt", []),
-    )
-    result = {r.ticker: (r.verdict, r.archive_outcome, r.rows) for r in ingest_archive(store, lines, manifest, 72).collect()}
-    assert result == {
-        "AAA": ("refile", "filed", 4),
-        "BBB": ("extend", "filed", 6),
-        "CCC": ("new", "filed", 1),
-        "DDD": ("empty", "filed", 0),
-    }
-    assert store.bars(tickers="BBB").count() == 6
-
-
-def test_current_slices_are_skipped(spark):
-    store = new_store(spark, "test-skip-current")
-    first = sweep_one(spark, store, archive(81, adjustment="UNADJUSTED", letter="A"),
-                      [(81, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 5))])
-    assert first.outcome == "filed"
-    manifest, lines = frames(
-        spark,
-        [archive(82, adjustment="UNADJUSTED", letter="A"), archive(83, adjustment="UNADJUSTED", letter="B")],
-        member(82, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 6))
-        + member(83, "BBB_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 2)),
-    )
-    updates = spark.createDataFrame([("stock", dt.date(2020, 1, 5))], "asset_type string, last_update date")
-    outcomes = {r.archive_id: r.outcome for r in ingest_sweep(store, lines, manifest, updates=updates).collect()}
-    assert outcomes == {82: "skipped_current", 83: "filed"}
-    assert store.bars(tickers="AAA").count() == 5
-
-
-def test_filing_over_a_base_table(spark):
-    from barvault.model import BARS_SCHEMA
-
-    def bar(ticker, day, close):
-        ts = dt.datetime.combine(day, dt.time(21), tzinfo=UTC)
-        return (ts, 1.0, 2.0, 0.5, close, 100, None, "stock", "UNADJUSTED", "1day", ticker)
-
-    held = [bar("AAA", dt.date(2020, 1, d), 9.0) for d in range(1, 6)] + [bar("BBB", dt.date(2020, 1, 1), 9.0)] * 2
-    store = BarStore(spark, work_folder(spark, "test-base"))
-    store.seed(spark.createDataFrame(held, BARS_SCHEMA))
-    assert store.all_bars().count() == 7 and span(store, "AAA")[2] == 5
-
-    extended = sweep_one(spark, store, archive(91, adjustment="UNADJUSTED"),
-                         [(91, "AAA_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2020, 1, 1), 6))])
-    assert extended.outcome == "filed"
-    aaa = store.bars(asset_type="stock", adjustment="UNADJUSTED", timeframe="1day", tickers="AAA").collect()
-    assert len(aaa) == 6 and {r.close for r in aaa} == {1.5}
-    assert store.bars(tickers="BBB").count() == 2
-    assert span(store, "AAA") == (dt.date(2020, 1, 1), dt.date(2020, 1, 6), 6)
-    before = snapshot(store)
-    refused = sweep_one(spark, store, archive(92, adjustment="UNADJUSTED"),
-                        [(92, "BBB_full_1day_UNADJUSTED.txt", daily_lines(dt.date(2019, 12, 1), 3))])
-    assert refused.outcome == "refused_conflict"
-    assert snapshot(store) == before
-    rebuilt = sorted(tuple(r) for r in rebuild_catalog(store.all_bars()).collect())
-    assert sorted(tuple(r) for r in store.catalog().collect()) == rebuilt
-
-
-def test_catalog_left_half_written_is_not_in_the_way(spark):
-    store = new_store(spark, "test-half-written")
-    name = "CAT_full_1day_adj_split.txt"
-    sweep_one(spark, store, archive(71), [(71, name, daily_lines(dt.date(2020, 1, 1), 3))])
-    # A job stopped before it made its catalog current leaves a folder that nothing names.
+    assert run(store, archives, members) == {1: ("filed", 2), 2: ("filed", 1), 3: ("filed", 4), 4: ("filed", 1), 5: ("refused_damaged", 0)}
+    assert sorted((r.asset_type, r.ratio) for r in store.splits().collect()) == [("etf", 0.25), ("stock", 5.0), ("stock", 5.0)]
+    assert [(r.ticker, r.amount) for r in store.dividends().collect()] == [("OMBRIX", 0.35)]
+    with pytest.raises(FileNotFoundError):
+        store.contract_dates()
+
+
+def test_a_run_that_dies_between_filing_and_journal_resumes(store, monkeypatch):
+    archives = [archive(1), archive(2)]
+    members = {(1, "QORVEX_a.txt"): half_hours(0, 3), (2, "QORVEX_b.txt"): half_hours(0, 5), (2, "LUMTAR_b.txt"): half_hours(1, 2)}
+    record = BarStore.record
+
+    def die(self, archive_id, *rest):
+        if archive_id == 2:
+            raise RuntimeError("stopped")
+        record(self, archive_id, *rest)
+
+    monkeypatch.setattr(BarStore, "record", die)
+    with pytest.raises(RuntimeError):
+        run(store, archives, members)
+    monkeypatch.undo()
+    store = BarStore(store.spark, store.root)
+    assert run(store, archives, members) == {1: ("filed", 4), 2: ("filed", 8)}
+    assert {ticker: len(closes) for ticker, closes in held(store).items()} == {"QORVEX": 6, "LUMTAR": 2}
+    assert run(store, archives, members) == {1: ("filed", 4), 2: ("filed", 8)}
+
+
+def test_covered_slices_are_skipped_even_after_a_stop(store):
+    """Archive 3 brings what archive 2 makes current; a resumed run must still file it."""
+    run(store, [archive(1, letter="Q")], {(1, "QORVEX_a.txt"): half_hours(0, 3)})
+    updates = store.spark.sql("SELECT 'fx' AS asset_type, DATE'2031-02-10' AS last_update")
+    archives = [archive(2, letter="L"), archive(3, letter="L"), archive(4, letter="Q")]
+    members = {(2, "LUMTAR_b.txt"): half_hours(0, 3), (3, "LUMTAR_c.txt"): half_hours(0, 6), (4, "QORVEX_d.txt"): half_hours(0, 9)}
+    assert run(store, archives, members, updates=updates, stop_after=1) == {2: ("filed", 4), 3: ("not_run", 0), 4: ("skipped_current", 0)}
+    assert run(store, archives, members, updates=updates) == {2: ("filed", 4), 3: ("filed", 7), 4: ("skipped_current", 0)}
+
+
+def test_filed_series_hide_those_of_the_base_table(store):
+    other = BarStore(store.spark, work_folder(store.spark, "test-base"))
+    run(other, [archive(1)], {(1, "QORVEX_a.txt"): half_hours(0, 3), (1, "LUMTAR_a.txt"): half_hours(2, 2)})
+    store.seed(other.all_bars())
+    assert run(store, [archive(2)], {(2, "QORVEX_b.txt"): half_hours(0, 4, 9.5)}) == {2: ("filed", 5)}
+    assert held(store) == {"QORVEX": [9.5 + i for i in range(5)], "LUMTAR": [42.25]}
+    assert sorted(map(tuple, rebuild_catalog(store.all_bars()).collect())) == sorted(map(tuple, store.catalog().collect()))
+
+
+def test_a_catalog_left_half_written_is_not_in_the_way(store):
+    run(store, [archive(1)], {(1, "QORVEX_a.txt"): half_hours(0, 3)})
     store.catalog().limit(0).write.parquet(store.path("catalog/left-behind"))
-    later = BarStore(spark, store.root)
-    assert span(later, "CAT")[2] == 3
-    assert sweep_one(spark, later, archive(72), [(72, name, daily_lines(dt.date(2020, 1, 1), 5))]).outcome == "filed"
-    assert span(BarStore(spark, store.root), "CAT")[2] == 5
+    later = BarStore(store.spark, store.root)
+    assert run(later, [archive(2)], {(2, "QORVEX_b.txt"): half_hours(0, 8)}) == {2: ("filed", 9)}
+    assert len(held(BarStore(store.spark, store.root))["QORVEX"]) == 9
 
 
-def test_archive_of_empty_members_comes_first(spark):
-    store = new_store(spark, "test-empty-first")
-    empty = sweep_one(spark, store, archive(73), [(73, "CAT_full_1day_adj_split.txt", [])])
-    assert (empty.outcome, empty.tickers, empty.rows) == ("filed", 1, 0)
-    later = BarStore(spark, store.root)
-    members = [(74, "CAT_full_1day_adj_split.txt", daily_lines(dt.date(2020, 1, 1), 4))]
-    assert sweep_one(spark, later, archive(74), members).outcome == "filed"
-    assert span(later, "CAT")[2] == 4
+def test_zip_files_are_filed_and_kept(store):
+    folder = tempfile.mkdtemp(prefix="barvault-zips-")
+    manifest, _ = frames(store.spark, [archive(1), archive(2, "splits", "stock")], [])
+    for number, name, lines in ((1, "QORVEX_a.txt", half_hours(0, 3)), (2, "OMBRIX.txt", ["2030-06-03,5"])):
+        with zipfile.ZipFile(os.path.join(folder, f"{'bars' if number == 1 else 'splits'}-{number}.zip"), "w") as zipped:
+            zipped.writestr(name, "\n".join(lines))
+    found = ingest.update_store(store, manifest, ingest.from_zips(manifest, folder)).collect()
+    assert [tuple(r) for r in found] == [(1, "filed", 1, 4), (2, "filed", None, 1)]
+    assert sorted(os.listdir(folder)) == ["bars-1.zip", "splits-2.zip"]
 
 
-def test_archive_without_members_gives_no_rows(spark):
-    manifest, lines = frames(spark, [archive(75)], [])
-    assert ingest_archive(new_store(spark, "test-no-members"), lines, manifest, 75).collect() == []
+def test_verdicts_of_one_archive(store):
+    run(store, [archive(1)], {(1, "QORVEX_a.txt"): half_hours(0, 3), (1, "LUMTAR_a.txt"): half_hours(1, 2)})
+    rows = member(2, "QORVEX_b.txt", half_hours(0, 3)) + member(2, "LUMTAR_b.txt", half_hours(1, 7))
+    rows += member(2, "NEUVAR_b.txt", half_hours(5, 5)) + member(2, "VACANT_b.txt", [])
+    manifest, lines = frames(store.spark, [archive(2), archive(3)], rows)
+    found = {r.ticker: (r.verdict, r.archive_outcome, r.rows) for r in ingest.ingest_archive(store, lines, manifest, 2).collect()}
+    verdicts = {"QORVEX": ("refile", 4), "LUMTAR": ("extend", 7), "NEUVAR": ("new", 1), "VACANT": ("empty", 0)}
+    assert found == {ticker: (verdict, "filed", rows) for ticker, (verdict, rows) in verdicts.items()}
+    assert ingest.ingest_archive(store, lines, manifest, 3).collect() == []
 
 
 def test_every_verdict(spark):
-    day = lambda n: dt.datetime(2020, 1, n, tzinfo=UTC)
-    columns = "asset_type string, adjustment string, timeframe string, ticker string, first_ts timestamp, last_ts timestamp, rows long"
-    series = ("stock", "adj_split", "1day")
-    held = spark.createDataFrame([(*series, t, day(2), day(9), 8) for t in ("SAME", "MORE", "LESS", "LATE", "IDLE")], columns)
-    came = {"SAME": (2, 9), "MORE": (2, 12), "LESS": (2, 8), "LATE": (3, 12), "NEW": (1, 1)}
-    arriving = spark.createDataFrame([(*series, t, day(a), day(b), 1) for t, (a, b) in came.items()], columns)
-    judged = span_reconcile(arriving.withColumn("archive_id", F.lit(1)), held)
-    assert {r.ticker: r.verdict for r in judged.collect()} == {
-        "SAME": "refile", "MORE": "extend", "LESS": "conflict_shorter", "LATE": "conflict_start", "NEW": "new",
-    }
+    def spans(rows):
+        """Rows of a catalog from the first and last day number of each ticker."""
+        days = spark.createDataFrame([(t, *span) for t, span in rows.items()], "ticker string, first int, last int")
+        ends = [F.timestamp_seconds(F.col(end) * 86400).alias(f"{end}_ts") for end in ("first", "last")]
+        tags = [F.lit(tag).alias(name) for tag, name in (("fx", "asset_type"), ("UNADJUSTED", "adjustment"), ("30min", "timeframe"))]
+        return days.select(*tags, "ticker", *ends, F.lit(1).cast("long").alias("rows"))
+
+    catalog = spans({t: (100, 130) for t in ("EVEN", "GROWN", "CUT", "MOVED", "QUIET")})
+    came = spans({"EVEN": (100, 130), "GROWN": (100, 131), "CUT": (100, 129), "MOVED": (99, 140), "FIRST": (7, 7)})
+    judged = span_reconcile(came.withColumn("archive_id", F.lit(1)), catalog)
+    expected = {"EVEN": "refile", "GROWN": "extend", "CUT": "conflict_shorter", "MOVED": "conflict_start", "FIRST": "new"}
+    assert {r.ticker: r.verdict for r in judged.collect()} == expected

@@ -1,153 +1,109 @@
-"""Store reads: selectors, typed empty results, sessions, pruning and pushdown."""
+"""Reading a store: selectors, sessions, slices, and what reaches the files."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from barvault.functions.clock import new_york_date
 from barvault.functions.frames import work_folder
-from barvault.model import BAR_COLUMNS
-from barvault.operators.spans import last_bar
-from barvault.plans.ingest import ingest_sweep
+from barvault.model import BAR_COLUMNS, BARS_SCHEMA
+from barvault.operators.selection import period_slice, regular_hours
+from barvault.operators.spans import due_slices
+from barvault.sources import tables
 from barvault.store import BarStore
-from tests.builders import archive, daily_lines, frames, member
+from tests.builders import MANIFEST_SCHEMA, UTC, archive
 
-DAY0 = dt.date(2020, 1, 1)
+# Made-up hourly bars from 14:00 to 21:00 UTC, for OMBRIX on three days and for TELVANT on one.
+HOURS = range(14, 22)
+DAYS = {"OMBRIX": (4, 5, 6), "TELVANT": (5,)}
+
+
+def bar(ticker, ts, asset_type="etf", timeframe="1hour"):
+    return (ts, 12.5, 13.0, 12.0, 12.75, 640, None, asset_type, "UNADJUSTED", timeframe, ticker)
 
 
 @pytest.fixture(scope="module")
-def two_tickers(spark):
+def store(spark):
     store = BarStore(spark, work_folder(spark, "test-reads"))
-    manifest, lines = frames(
-        spark,
-        [archive(1)],
-        member(1, "AAPL_full_1day_adj_split.txt", daily_lines(DAY0, 5))
-        + member(1, "MSFT_full_1day_adj_split.txt", daily_lines(DAY0, 5)),
-    )
-    outcome = ingest_sweep(store, lines, manifest).collect()
-    assert [r.outcome for r in outcome] == ["filed"]
+    bars = [bar(t, dt.datetime(2032, 8, day, hour, tzinfo=UTC)) for t, days in DAYS.items() for day in days for hour in HOURS]
+    store.copy_in(spark.createDataFrame(bars, BARS_SCHEMA))
     return store
 
 
-def test_empty_store_is_typed(spark):
-    store = BarStore(spark, work_folder(spark, "test-empty"))
-    df = store.bars(asset_type="stock")
-    assert df.columns == BAR_COLUMNS
-    assert df.count() == 0
-    assert store.catalog().count() == 0
-
-
-def test_selectors(two_tickers):
-    store = two_tickers
-    assert store.bars().count() == 10
-    assert store.bars(tickers=["AAPL", "MSFT"]).count() == 10
-    assert store.bars(tickers="AAPL").count() == 5
-    assert store.bars(tickers="NVDA").count() == 0
-    assert store.bars(tickers=[]).count() == 0
-    assert store.bars(start=dt.date(2020, 1, 3)).count() == 6
-    assert store.bars(tickers="AAPL", end=dt.date(2020, 1, 1)).count() == 1
-    assert store.bars(asset_type="stock", adjustment="adj_split", timeframe="1day").count() == 10
-    assert store.bars(asset_type="etf").count() == 0
-    assert store.bars().columns == BAR_COLUMNS
-
-
-def test_regular_hours(two_tickers):
-    # Every bar is stamped 16:00, just outside the session.
-    assert two_tickers.bars(asset_type="stock", hours="regular").count() == 0
-    with pytest.raises(ValueError):
-        two_tickers.bars(hours="regular")
+@pytest.mark.parametrize(
+    "selection, rows",
+    [
+        ({}, 32),
+        ({"tickers": "TELVANT"}, 8),
+        ({"tickers": {"TELVANT", "OMBRIX", "ombrix"}}, 32),
+        ({"tickers": []}, 0),
+        ({"asset_type": "etf", "timeframe": "1hour"}, 32),
+        ({"asset_type": "etf", "adjustment": "adj_split"}, 0),
+        ({"start": "2032-08-05", "end": "2032-08-05"}, 16),
+        ({"tickers": "OMBRIX", "start": "2032-08-06"}, 8),
+        # 14:00 UTC is 10:00 in New York, and 20:00 UTC is the close.
+        ({"asset_type": "etf", "hours": "regular", "end": "2032-08-04"}, 6),
+    ],
+)
+def test_selections(store, selection, rows):
+    found = store.bars(**selection)
+    assert (found.columns, found.count()) == (BAR_COLUMNS, rows)
+
+
+@pytest.mark.parametrize("asset_type", [None, "fx", ["etf", "futures"]])
+def test_a_session_needs_types_that_have_one(store, asset_type):
     with pytest.raises(ValueError):
-        two_tickers.bars(asset_type="crypto", hours="regular")
+        store.bars(asset_type=asset_type, hours="regular")
 
 
-def test_session_edges(spark):
-    from barvault.operators.selection import regular_hours
+def test_session_includes_its_first_minute_only(spark):
+    minutes = [(13, 29), (13, 30), (19, 59), (20, 0)]
+    bars = spark.createDataFrame([bar("OMBRIX", dt.datetime(2032, 8, 4, h, m, tzinfo=UTC)) for h, m in minutes], BARS_SCHEMA)
+    kept = regular_hours(bars, "etf").select(F.unix_seconds("ts") % 86400).collect()
+    assert sorted(r[0] for r in kept) == [13 * 3600 + 30 * 60, 19 * 3600 + 59 * 60]
 
-    stamps = ["2024-01-02 14:29:00", "2024-01-02 14:30:00", "2024-01-02 20:59:00", "2024-01-02 21:00:00"]
-    rows = [(dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc), 1.0, 1.0, 1.0, 1.0, 1, None, "stock", "UNADJUSTED", "1min", "X") for s in stamps]
-    from barvault.model import BARS_SCHEMA
 
-    kept = regular_hours(spark.createDataFrame(rows, BARS_SCHEMA), "stock").select(F.unix_seconds("ts")).collect()
-    assert sorted(r[0] for r in kept) == [1704205800, 1704229140]
+def test_an_empty_store_is_typed(spark):
+    empty = BarStore(spark, work_folder(spark, "test-empty"))
+    assert (empty.bars(asset_type="etf").columns, empty.bars().count(), empty.last_bar()) == (BAR_COLUMNS, 0, None)
 
 
-def test_last_bar(spark):
-    store = BarStore(spark, work_folder(spark, "test-last-bar"))
-    manifest, lines = frames(
-        spark,
-        [archive(1, adjustment="UNADJUSTED")],
-        member(1, "CAT_full_1day_UNADJUSTED.txt", daily_lines(DAY0, 3))
-        + member(1, "AAPL_full_1day_UNADJUSTED.txt", daily_lines(DAY0, 10)),
-    )
-    ingest_sweep(store, lines, manifest).collect()
-    catalog = store.catalog()
+@pytest.mark.parametrize("key, day", [({}, 6), ({"ticker_prefix": "t"}, 5), ({"ticker_prefix": "X"}, None), ({"timeframe": "1day"}, None)])
+def test_last_bar(store, key, day):
+    found = store.last_bar(**key)
+    assert (found and found.astimezone(UTC)) == (day and dt.datetime(2032, 8, day, 21, tzinfo=UTC))
 
-    def newest(**kw):
-        value = last_bar(catalog, **kw).first()[0]
-        return None if value is None else value.astimezone(dt.timezone.utc)
 
-    utc = dt.timezone.utc
-    assert newest(ticker_prefix="C") == dt.datetime(2020, 1, 3, 21, tzinfo=utc)
-    assert newest(ticker_prefix="c") == dt.datetime(2020, 1, 3, 21, tzinfo=utc)
-    assert newest() == dt.datetime(2020, 1, 10, 21, tzinfo=utc)
-    assert newest(ticker_prefix="Z") is None
-    assert newest(asset_type="etf") is None
+def test_selections_reach_folders_and_files(store, capsys):
+    store.bars(asset_type="etf", tickers="OMBRIX", start="2032-08-05").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters" in plan and "GreaterThanOrEqual(ts" in plan
 
 
-def test_reads_prune_partitions_and_push_ts(two_tickers, capsys):
-    df = two_tickers.bars(asset_type="stock", tickers="AAPL", start=dt.date(2020, 1, 2), end=dt.date(2020, 1, 3))
-    capsys.readouterr()
-    df.explain("formatted")
-    plan = capsys.readouterr().out
-    assert "PartitionFilters" in plan and "ticker" in plan
-    assert "PushedFilters" in plan and "GreaterThanOrEqual(ts" in plan
-    assert df.count() == 2
-
-
-def test_due_slices(spark):
-    from barvault.model import BARS_SCHEMA
-    from barvault.operators.spans import due_slices
-    from tests.builders import MANIFEST_SCHEMA
-
-    def bar(ticker, day):
-        ts = dt.datetime.combine(day, dt.time(21), tzinfo=dt.timezone.utc)
-        return (ts, 1.0, 1.0, 1.0, 1.0, 1, None, "stock", "UNADJUSTED", "1day", ticker)
-
-    bars = spark.createDataFrame([bar("AAA", dt.date(2026, 1, 30)), bar("BBB", dt.date(2025, 6, 1))], BARS_SCHEMA)
-    manifest = spark.createDataFrame(
-        [
-            archive(1, adjustment="UNADJUSTED", letter="A"),
-            archive(2, adjustment="UNADJUSTED", letter="B"),
-            archive(3, adjustment="UNADJUSTED", letter="C"),
-            archive(4, adjustment="UNADJUSTED", letter="A", delisted=True),
-            archive(5, kind="splits"),
-        ],
-        MANIFEST_SCHEMA,
-    )
-    updates = spark.createDataFrame([("stock", dt.date(2026, 1, 30))], "asset_type string, last_update date")
-    status = {r.archive_id: r.status for r in due_slices(manifest, bars, updates).collect()}
-    assert status == {1: "current", 2: "stale", 3: "missing", 4: "due", 5: "due"}
-    refreshed = {r.archive_id: r.status for r in due_slices(manifest, bars, updates, refresh=True).collect()}
-    assert set(refreshed.values()) == {"due"}
+def test_slices_are_due_until_the_last_update(spark, store):
+    wanted = [
+        archive(1, asset_type="etf", timeframe="1hour", letter="O"),
+        archive(2, asset_type="etf", timeframe="1hour", letter="T"),
+        archive(3, asset_type="etf", timeframe="1hour", letter="P"),
+        archive(4, asset_type="etf", timeframe="1hour"),
+        archive(5, asset_type="etf", timeframe="1hour", letter="O", delisted=True),
+        archive(6, "dividends", "etf"),
+    ]
+    manifest = spark.createDataFrame(wanted, MANIFEST_SCHEMA)
+    updates = spark.sql("SELECT 'etf' AS asset_type, DATE'2032-08-06' AS last_update")
+    status = {r.archive_id: r.status for r in due_slices(manifest, store.catalog(), updates).collect()}
+    assert status == {1: "current", 2: "stale", 3: "missing", 4: "current", 5: "due", 6: "due"}
+    assert {r.status for r in due_slices(manifest, store.catalog(), updates, refresh=True).collect()} == {"due"}
 
 
 def test_period_slices(spark, odd):
-    from barvault.functions.clock import new_york_date
-    from barvault.operators.selection import period_slice
-    from barvault.sources import tables
-
-    bars = tables.stored_bars(spark, odd)
-    as_of = dt.date(2024, 6, 12)
-    days = bars.withColumn("d", new_york_date(F.col("ts")))
-
-    def count(period):
-        return period_slice(bars, period, as_of).count()
-
-    assert count("week") == days.filter((F.col("d") >= dt.date(2024, 6, 10)) & (F.col("d") <= as_of)).count()
-    assert count("month") == days.filter((F.col("d") >= dt.date(2024, 6, 1)) & (F.col("d") <= as_of)).count()
-    assert count("full") == days.filter(F.col("d") <= as_of).count()
-    latest = {r.asset_type: r.m for r in days.filter(F.col("d") <= as_of).groupBy("asset_type").agg(F.max("d").alias("m")).collect()}
-    expected = sum(days.filter((F.col("asset_type") == a) & (F.col("d") == m)).count() for a, m in latest.items())
-    assert count("day") == expected
+    bars, as_of = tables.stored_bars(spark, odd), dt.date(2024, 10, 16)
+    days = bars.withColumn("day", new_york_date(F.col("ts"))).filter(F.col("day") <= as_of)
+    first = {"full": dt.date(1990, 1, 1), "month": dt.date(2024, 10, 1), "week": dt.date(2024, 10, 14)}
+    for period, start in first.items():
+        assert period_slice(bars, period, as_of).count() == days.filter(F.col("day") >= start).count()
+    latest = days.groupBy("asset_type").agg(F.max("day").alias("day"))
+    assert period_slice(bars, "day", as_of).count() == days.join(latest, ["asset_type", "day"]).count()
     with pytest.raises(ValueError):
-        period_slice(bars, "year", as_of)
+        period_slice(bars, "quarter", as_of)
