@@ -55,3 +55,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/barvault/{name}-{uuid.uuid4().hex[:12]}"
 
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a work folder and read back, so that later steps neither repeat nor lose its work."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barvault.model import BAR_COLUMNS
-from barvault.operators import adjust, analytics, futures, listings, resample, selection, spans
+from barvault.operators import adjust, analytics, backtests, futures, listings, peers, resample, selection, spans
 from barvault.plans.side_tables import metafile_rows
 from barvault.sources import listing, tables
 
@@ -140,3 +141,14 @@ def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def series_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored series, how far its newest bar lags the vendor's last update."""
     return spans.series_staleness(_bars(spark, folder), tables.source_updates(spark, folder))
+
+
+def closest_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's five closest peers by correlation of split-adjusted daily returns."""
+    stocks = adjust_splits(spark, folder).filter((F.col("asset_type") == "stock") & (F.col("timeframe") == "1day"))
+    return peers.closest_peers(analytics.daily_returns(stocks))
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly returns of stocks and ETFs by their momentum, on total-return prices."""
+    return backtests.momentum_backtest(adjust_dividends(spark, folder))

@@ -102,3 +102,10 @@ def bars_export(spark: SparkSession, folder: str) -> DataFrame:
         GROUP BY b.asset_type, b.adjustment, b.timeframe, b.ticker, c.rows
         """
     )
+
+
+def backtest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular-session stock bars as one CSV file per series; the manifest of the files."""
+    store = BarStore(spark, work_folder(spark, "backtest"), base=tables.stored_bars(spark, folder))
+    out = work_folder(spark, "backtest-files").removeprefix("file:")
+    return store.export(out, asset_type="stock", hours="regular").drop("asset_type")

@@ -51,6 +51,7 @@ from barvault.model import (
 )
 from barvault.operators.selection import check_session, read_bars
 from barvault.operators.spans import catalog_upsert, last_bar, rebuild_catalog
+from barvault.sources.series_files import write_series_files
 
 JOURNAL_SCHEMA = StructType(
     [
@@ -178,6 +179,10 @@ class BarStore:
         df = self._overlay(self.filed_bars("/".join(prefix) or None))
         return read_bars(df, asset_type, adjustment, timeframe, tickers, start, end, hours)
 
+    def export(self, folder: str, **selection) -> DataFrame:
+        """Write any selection that ``bars`` takes as one CSV file per series; returns the manifest read from the files."""
+        return write_series_files(self.bars(**selection), folder)
+
     # ----------------------------------------------------------------- writes
 
     def write_bars(self, bars: DataFrame) -> None:

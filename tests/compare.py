@@ -21,7 +21,8 @@ def duckdb_rows(folder: str, sql: str, views: dict[str, str] | None = None) -> t
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{(views or {}).get(name, name)}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
     return columns, result.fetchall()
