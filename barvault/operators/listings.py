@@ -91,9 +91,11 @@ def reused_symbol_groups(listing: DataFrame) -> DataFrame:
     """Chains of holders of one symbol linked by overlapping tenure (connected components).
 
     Intervals sorted by start form a new chain whenever a start falls after
-    every earlier end; a running maximum finds those breaks.
+    every earlier end; a running maximum finds those breaks. A tenure that ends
+    before it starts holds no day and stays alone.
     """
-    rows = listing.select(*LISTING_COLUMNS).distinct()
+    every = listing.select(*LISTING_COLUMNS).distinct()
+    rows, empty = every.filter("end_date >= start_date"), every.filter("end_date < start_date")
     symbol = ["asset_type", "ticker"]
     by_start = Window.partitionBy(*symbol).orderBy("start_date", "end_date", "is_delisted", "full_name")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
@@ -103,11 +105,12 @@ def reused_symbol_groups(listing: DataFrame) -> DataFrame:
         "_chain", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
     )
     chain = Window.partitionBy(*symbol, "_chain")
-    return chained.select(
+    groups = chained.select(
         *LISTING_COLUMNS,
         F.min("start_date").over(chain).alias("group_start"),
         F.count(F.lit(1)).over(chain).cast("int").alias("group_size"),
     )
+    return groups.unionByName(empty.select("*", F.col("start_date").alias("group_start"), F.lit(1).alias("group_size")))
 
 
 def stored_symbols(bars: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ marked AS (
     SELECT *, CASE WHEN max(end_date) OVER (
                     PARTITION BY asset_type, ticker ORDER BY start_date, end_date, is_delisted, full_name COLLATE "C"
                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= start_date THEN 0 ELSE 1 END AS fresh
-    FROM rows
+    FROM rows WHERE end_date >= start_date
 ),
 chained AS (
     SELECT *, sum(fresh) OVER (
@@ -41,3 +41,5 @@ chained AS (
 SELECT asset_type, ticker, full_name, start_date, end_date, is_delisted,
        min(start_date) OVER g AS group_start, CAST(count(*) OVER g AS INTEGER) AS group_size
 FROM chained WINDOW g AS (PARTITION BY asset_type, ticker, chain)
+UNION ALL
+SELECT *, start_date, 1 FROM rows WHERE end_date < start_date

@@ -94,31 +94,29 @@ def inferred_metafile_scan(
 ) -> DataFrame:
     """Read metafile members as bare CSV with an inferred schema and no added ticker.
 
-    For vendor files with no declared format. The cleaned lines are written
-    as text partitioned by archive and member, then Spark's CSV reader infers
-    the column types; ``archive_id`` and ``member`` come back as columns.
+    For vendor files with no declared format. Types are inferred for each kind of
+    archive on its own, so one kind's text leaves another's numbers alone. Columns are
+    named as Spark names them (``_c0``, ``_c1``, ...). Where kinds disagree on a type,
+    the column's name ends in it, and is null for the others.
     """
-    selected = manifest.filter(F.col("kind") != "bars")
-    if kind is not None:
-        selected = selected.filter(F.col("kind") == kind)
-    kept = lines.join(broadcast_if_small(selected.select("archive_id")), "archive_id", "left_semi").filter(
-        ~is_note_or_sidecar(F.col("member"))
-    )
-    text = kept.select("archive_id", "member", "line_no", strip_cr(F.col("line")).alias("line")).filter(
-        F.trim(F.col("line")) != ""
-    )
-    (
-        text.repartition("archive_id", "member")
-        .sortWithinPartitions("archive_id", "member", "line_no")
-        .select("archive_id", "member", "line")
-        .write.partitionBy("archive_id", "member")
-        .text(staging)
-    )
-    return (
-        spark.read.option("inferSchema", True)
-        .option("header", False)
-        .option("basePath", staging)
-        .option("recursiveFileLookup", False)
-        .csv(staging)
-        .withColumn("member", F.col("member").cast("string"))
-    )
+    selected = manifest.filter((F.col("kind") != "bars") & (F.lit(kind is None) | (F.col("kind") == kind))).select("archive_id", "kind")
+    kept = lines.join(broadcast_if_small(selected.distinct()), "archive_id").filter(~is_note_or_sidecar(F.col("member")))
+    text = kept.select("archive_id", "member", "kind", strip_cr(F.col("line")).alias("line")).filter(F.trim("line") != "")
+    text.select("kind", "line").write.partitionBy("kind").text(staging)
+    # Kinds are few: bounded by the vendor's kinds of archives.
+    kinds = sorted(row.kind for row in text.select("kind").distinct().collect())
+    schemas = {k: spark.read.option("inferSchema", True).csv(f"{staging}/kind={k}").schema for k in kinds}
+    types: dict[str, set[str]] = {}
+    for field in (field for schema in schemas.values() for field in schema):
+        types.setdefault(field.name, set()).add(field.dataType.simpleString())
+
+    def read(k: str) -> DataFrame:
+        row = F.from_csv("line", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas[k]))
+        names = {f.name: f.name if len(types[f.name]) == 1 else f"{f.name}_{f.dataType.simpleString()}" for f in schemas[k]}
+        parsed = text.filter(F.col("kind") == k).withColumn("row", row)
+        return parsed.select("archive_id", "member", "kind", *(F.col(f"row.{name}").alias(alias) for name, alias in names.items()))
+
+    found = [read(k) for k in kinds] or [text.drop("line")]
+    for more in found[1:]:
+        found[0] = found[0].unionByName(more, allowMissingColumns=True)
+    return found[0]

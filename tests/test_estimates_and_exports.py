@@ -54,7 +54,9 @@ def test_inferred_scan_reads_every_data_line(spark, smallest):
     data = lines.filter(~F.col("member").startswith("_") & ~F.col("member").startswith("._"))
     data = data.filter(F.trim(F.regexp_replace("line", "\r$", "")) != "")
     assert scanned.count() == data.count()
-    assert dict(scanned.dtypes)["_c0"] == "date"
+    types = dict(scanned.dtypes)
+    assert (types["_c0"], types["_c1_double"], types["_c1_string"]) == ("date", "double", "string")
+    assert scanned.filter("(kind = 'contract_dates') = (_c1_string IS NULL)").isEmpty()
 
 
 def test_ingest_restart_equals_straight_run(spark, smallest):
