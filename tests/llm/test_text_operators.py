@@ -179,7 +179,7 @@ def test_attention_is_causal_and_scores_each_word_once():
 
 def test_attention_learns_from_every_text(spark):
     texts = spark.createDataFrame([(prose(9),)], "text string")
-    model = language_model.fit(texts, language_model.word_counts(texts, vocabulary_folder()), vocabulary_folder())
+    model = language_model.fit(language_model.parsed(texts, vocabulary_folder()))
     learned, first = (language_model.unpacked(weights)["query"] for weights in (model.weights, language_model.first_weights()))
     assert not np.array_equal(learned, first)
 
