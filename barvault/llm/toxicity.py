@@ -1,13 +1,15 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Both models predict each word from the one before it. They discount what they
-have seen and back off to single words, and from there to one distribution that
-both share. An expression counts once for each different word before it, less a
-discount of at most one, which the numbers of expressions counted once and twice
-give. A text is judged by the
+Both models know words and word pairs. They discount what they have seen and back off to
+what both have seen together: for a word to its share in all texts, for a pair to its
+share among all pairs with the same first word. So a rare expression says little about
+its texts, and one that neither model knows says nothing. An expression counts once for
+each different word before it, less a discount of at most one, which the numbers of
+expressions counted once and twice give. A text is judged by the
 difference of its two log-likelihoods per word, over the whole text and over its
-most suspicious passage of PASSAGE words. A logistic curve, fitted on training
-texts that the models haven't seen, turns both into a score from 0 to 1.
+most suspicious passage, with what words and what pairs add held apart. A logistic
+curve, fitted on training texts that the models haven't seen, turns these four facts
+into a score from 0 to 1. The same texts decide how many words a passage has.
 
 Words are runs of letters; case doesn't matter.
 """
@@ -15,7 +17,7 @@ Words are runs of letters; case doesn't matter.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,10 +31,11 @@ from barvault.llm.storage import saved, table
 from barvault.llm.words import NO_LETTERS, mixed, slices, word_hashes
 
 # The models are fitted on at most this many labelled texts, chosen by a hash of their id.
-TRAINING_TEXTS = 40_000
-# Expressions with fewer different words before them than this are left to the shared estimate.
-MIN_COUNT = 5
-PASSAGE = 2
+# Every word and pair of words in them goes to all tasks, about 100 MB at this number.
+TRAINING_TEXTS = 16_000
+# Lengths of a passage to choose from.
+PASSAGES = (1, 2, 3, 5, 8)
+FACTS = 4
 # One labelled text in so many fits the curve instead of the models.
 CURVE_SHARE = 4
 
@@ -45,10 +48,11 @@ class Model:
     word_shares: np.ndarray  # per word: its probability in toxic and in ordinary texts
     unknown: np.ndarray  # the two models' weights of the shared estimate
     pairs: np.ndarray
-    pair_shares: np.ndarray  # per pair: its discounted share after its first word, in both models
+    pair_ratios: np.ndarray  # per pair: how much likelier its second word makes toxic texts, given the first (log)
     firsts: np.ndarray
-    first_backoffs: np.ndarray  # per first word: both models' weights of the single-word estimate
+    first_ratios: np.ndarray  # per first word: the same for an unknown pair
     curve: np.ndarray
+    passage: int = PASSAGES[0]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,29 +76,32 @@ def _found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def evidence(model: Model, texts: pa.Array) -> np.ndarray:
-    """Per text: toxic minus ordinary log-likelihood per word of its worst passage and of the whole text; 0 without words."""
+    """FACTS numbers per text: toxic minus ordinary log-likelihood per word of its worst passage and of the whole text.
+
+    First as words alone give it, then what pairs add. All are 0 for a text without words.
+    """
     words, before, bounds = _words(texts)
-    result = np.zeros((len(texts), 2))
+    result = np.zeros((len(texts), FACTS))
     if not len(words):
         return result
     at, known = _found(model.words, words)
     chance = np.where(known[:, None], model.word_shares[at] if len(model.words) else 0, model.unknown)
-    at, known = _found(model.firsts, before)
-    if len(model.firsts):
-        chance = np.where(known[:, None], model.first_backoffs[at], 1.0) * chance
-    at, known = _found(model.pairs, _pair(before, words))
-    if len(model.pairs):
-        chance += np.where(known[:, None], model.pair_shares[at], 0.0)
-    ratio = np.log(chance[:, 0]) - np.log(chance[:, 1])
-    sums = np.concatenate(([0.0], np.cumsum(ratio)))
+    by_word = np.log(chance[:, 0]) - np.log(chance[:, 1])
+    by_pair = np.zeros(len(words))
+    for keys, ratios, wanted in ((model.firsts, model.first_ratios, before), (model.pairs, model.pair_ratios, _pair(before, words))):
+        if len(keys):
+            at, known = _found(keys, wanted)
+            by_pair += np.where(known, ratios[at], 0)
     counts = np.diff(bounds)
     begins = np.arange(len(words))
-    ends = np.minimum(begins + PASSAGE, np.repeat(bounds[1:], counts))
-    means = (sums[ends] - sums[begins]) / (ends - begins)
-    cut_off = (ends - begins < PASSAGE) & (begins != np.repeat(bounds[:-1], counts))
+    ends = np.minimum(begins + model.passage, np.repeat(bounds[1:], counts))
+    cut_off = (ends - begins < model.passage) & (begins != np.repeat(bounds[:-1], counts))
     filled = counts > 0
-    result[filled, 0] = np.maximum.reduceat(np.where(cut_off, -np.inf, means), bounds[:-1][filled])
-    result[filled, 1] = (sums[bounds[1:]] - sums[bounds[:-1]])[filled] / counts[filled]
+    for place, ratio in ((0, by_word), (2, by_pair)):
+        sums = np.concatenate(([0.0], np.cumsum(ratio)))
+        means = (sums[ends] - sums[begins]) / (ends - begins)
+        result[filled, place] = np.maximum.reduceat(np.where(cut_off, -np.inf, means), bounds[:-1][filled])
+        result[filled, place + 1] = (sums[bounds[1:]] - sums[bounds[:-1]])[filled] / counts[filled]
     return result
 
 
@@ -126,58 +133,74 @@ def _hashed(column: pd.Series) -> np.ndarray:
     return column.to_numpy(np.int64).view(np.uint64)
 
 
-def discounted(counts: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
-    """Counts less the absolute discount of each model, from how many expressions it has counted once and twice."""
+def discounted(counts: np.ndarray) -> np.ndarray:
+    """Counts less the absolute discount of each column, from how many of them are one and two."""
+    once, twice = ((counts == n).sum(axis=0) for n in (1, 2))
     return np.maximum(counts - (once + 1) / (once + 2 * twice + 1), 0)
 
 
-def _rare(counts: DataFrame) -> np.ndarray:
-    """How many rows have a count of one, and of two, in each model."""
-    return np.array(counts.agg(*(F.count_if(F.col(side) == n) for n in (1, 2) for side in ("t", "o"))).first(), np.float64).reshape(2, 2)
+def pair_evidence(firsts: np.ndarray, counts: np.ndarray, word_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What pairs say beyond their words: each pair's log ratio, the different first words, and the ratio of each.
+
+    ``counts`` has the toxic and the ordinary count of each pair, ``word_shares`` the
+    share of its second word in all texts. A pair's ratio is relative to that of its
+    first word with an unknown second one.
+    """
+    first, place = np.unique(firsts, return_inverse=True)
+    counts = np.column_stack((counts, counts.sum(axis=1)))
+    totals = np.column_stack([np.bincount(place, side, len(first)) for side in counts.T])[place]
+    shares = discounted(counts) / np.maximum(totals, 1)
+    rest = 1 - np.column_stack([np.bincount(place, side, len(first)) for side in shares.T])
+    both = shares[:, 2] + rest[place, 2] * word_shares
+    toxic, ordinary = (np.log(shares[:, side] + rest[place, side] * both) for side in (0, 1))
+    ratios = np.log(rest[:, 0]) - np.log(rest[:, 1])
+    return toxic - ordinary - ratios[place], first, ratios
 
 
 def _language_models(rows: DataFrame) -> Model:
     # Kneser-Ney: an expression counts once for each different word before it, so copies of a text add nothing.
     runs = _runs_of(rows).groupBy("earlier", "first", "word").agg(F.max("toxic").alias("t"), F.max(1 - F.col("toxic")).alias("o"))
-    pairs = saved(runs.groupBy("first", "word").agg(F.sum("t").alias("t"), F.sum("o").alias("o")), "toxicity-pairs")
-    words = pairs.groupBy("word").agg(
-        F.count_if(F.col("t") > 0).alias("t"), F.count_if(F.col("o") > 0).alias("o")
-    )
-    totals = np.maximum(np.array(words.agg(F.sum("t"), F.sum("o")).first(), np.float64), 1)
-    rare = _rare(words)
-    words = words.filter(F.col("t") + F.col("o") >= MIN_COUNT).toPandas()
-    counts = _sides(words, ("t", "o"))
-    seen = discounted(counts, *rare) / totals
+    pairs = saved(runs.groupBy("first", "word").agg(F.sum("t").cast("int").alias("t"), F.sum("o").cast("int").alias("o")), "toxicity-pairs")
+    words = pairs.groupBy("word").agg(F.count_if(F.col("t") > 0).alias("t"), F.count_if(F.col("o") > 0).alias("o")).toPandas()
+    order = np.argsort(_hashed(words["word"]))
+    keys, counts = _hashed(words["word"])[order], _sides(words, ("t", "o"))[order]
+    totals = np.maximum(counts.sum(axis=0), 1)
+    seen = discounted(counts) / totals
     unknown = 1 - seen.sum(axis=0)
-    shared = counts.sum(axis=1, keepdims=True) / totals.sum()
-    firsts = pairs.groupBy("first").agg(F.sum("t").alias("all_t"), F.sum("o").alias("all_o"))
-    common = pairs.filter(F.col("t") + F.col("o") >= MIN_COUNT).join(firsts, "first").toPandas()
-    shares = discounted(_sides(common, ("t", "o")), *_rare(pairs)) / np.maximum(_sides(common, ("all_t", "all_o")), 1)
-    first, place = np.unique(_hashed(common["first"]), return_inverse=True)
-    backoffs = np.stack([1 - np.bincount(place, shares[:, side], minlength=len(first)) for side in (0, 1)], axis=1)
-    keys, pair_keys = _hashed(words["word"]), _pair(_hashed(common["first"]), _hashed(common["word"]))
-    order, pair_order = np.argsort(keys), np.argsort(pair_keys)
+    shared = counts.sum(axis=1) / totals.sum()
+    # Every pair of the training texts, whose number is bounded.
+    known = pairs.toPandas()
+    firsts, seconds = _hashed(known["first"]), _hashed(known["word"])
+    ratios, first, first_ratios = pair_evidence(firsts, _sides(known, ("t", "o")), shared[_found(keys, seconds)[0]] if len(keys) else np.empty(0))
+    pair_keys = _pair(firsts, seconds)
+    pair_order = np.argsort(pair_keys)
     # The shared estimate of an unknown word is the same in both models, so only its weights matter.
     return Model(
-        keys[order],
-        (seen + unknown * shared)[order],
+        keys,
+        seen + unknown * shared[:, None],
         unknown,
         pair_keys[pair_order],
-        shares[pair_order],
+        ratios[pair_order].astype(np.float32),
         first,
-        backoffs,
-        np.zeros(3),
+        first_ratios,
+        np.zeros(FACTS + 1),
     )
 
 
+def _loss(facts: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """The mean log loss of a curve."""
+    side = np.where(toxic > 0, -1.0, 1.0) * (np.column_stack((facts, np.ones(len(facts)))) @ weights)
+    return float(np.logaddexp(0, side).mean())
+
+
 def _curve(facts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic curve over both facts and a constant, by Newton's method with a small penalty."""
+    """Weights of a logistic curve over all facts and a constant, by Newton's method with a small penalty."""
     rows = np.column_stack((facts, np.ones(len(facts))))
-    weights = np.zeros(3)
+    weights = np.zeros(rows.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (toxic - chance) - 0.01 * weights
-        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.01 * np.eye(3)
+        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.01 * np.eye(rows.shape[1])
         weights = weights + np.clip(np.linalg.solve(bend, slope), -5, 5)
     return weights
 
@@ -192,10 +215,19 @@ def fit(texts: DataFrame) -> Model:
     rows = texts.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"), code)
     for_curve = F.pmod(F.xxhash64("code"), F.lit(CURVE_SHARE)) == 0
     model = _language_models(rows.filter(~for_curve))
-    known = with_evidence(rows.filter(for_curve).select("text", "toxic"), model).select("toxic", "evidence").toPandas()
-    facts, toxic = np.array(known["evidence"].tolist(), np.float64).reshape(-1, 2), known["toxic"].to_numpy(np.float64)
-    model.curve = _curve(facts, toxic) if 0 < toxic.sum() < len(toxic) else np.array([0.0, 0.0, -np.inf])
-    return model
+    unseen = saved(rows.filter(for_curve).select("text", "toxic"), "toxicity-curve")
+    best = np.inf
+    for passage in PASSAGES:
+        tried = replace(model, passage=passage)
+        known = with_evidence(unseen, tried).select("toxic", "evidence").toPandas()
+        facts, toxic = np.array(known["evidence"].tolist(), np.float64).reshape(-1, FACTS), known["toxic"].to_numpy(np.float64)
+        if not 0 < toxic.sum() < len(toxic):
+            return replace(model, curve=np.array([*np.zeros(FACTS), -np.inf]))
+        tried.curve = _curve(facts, toxic)
+        loss = _loss(facts, toxic, tried.curve)
+        if loss < best:
+            best, chosen = loss, tried
+    return chosen
 
 
 def with_evidence(docs: DataFrame, model: Model, text: str = "text", into: str = "evidence") -> DataFrame:
@@ -215,10 +247,11 @@ def with_evidence(docs: DataFrame, model: Model, text: str = "text", into: str =
 
 def score(model: Model, facts: str = "evidence") -> Column:
     """The toxicity score, from 0 to 1, of a text with the evidence in column ``facts``."""
-    passage, whole, start = (float(x) for x in model.curve)
+    *weights, start = (float(x) for x in model.curve)
     if start == -np.inf:
         return F.lit(0.0)
-    return 1 / (1 + F.exp(-(F.lit(passage) * F.element_at(facts, 1) + F.lit(whole) * F.element_at(facts, 2) + F.lit(start))))
+    known = sum((F.lit(weight) * F.element_at(facts, place) for place, weight in enumerate(weights, 1)), F.lit(start))
+    return 1 / (1 + F.exp(-known))
 
 
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
