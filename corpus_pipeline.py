@@ -20,10 +20,10 @@ from barvault.llm.toxicity import fit_labelled, score, with_evidence
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity models, fitted on the labelled ones, don't reject. Null texts stay."""
-    model = fit_labelled(spark, docs, folder)
-    return with_evidence(docs, model, into="_evidence").filter(score(model, "_evidence") < 0.5).select(
-        *(F.col(f"`{name}`") for name in docs.columns)
-    )
+    model, evidence = fit_labelled(spark, docs, folder), "_evidence"
+    while evidence in docs.columns:
+        evidence += "_"
+    return with_evidence(docs, model, into=evidence).filter(score(model, evidence) < 0.5).drop(evidence)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
