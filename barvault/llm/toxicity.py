@@ -31,8 +31,8 @@ from barvault.llm.storage import saved, table
 from barvault.llm.words import NO_LETTERS, mixed, slices, word_hashes
 
 # The models are fitted on at most this many labelled texts, chosen by a hash of their id.
-# Every word and pair of words in them goes to all tasks, about 100 MB at this number.
-TRAINING_TEXTS = 16_000
+# Every word and pair of words in them goes to all tasks, about 50 MB at this number.
+TRAINING_TEXTS = 8_000
 # Lengths of a passage to choose from.
 PASSAGES = (1, 2, 3, 5, 8)
 FACTS = 4
