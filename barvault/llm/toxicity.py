@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +178,7 @@ def _language_models(rows: DataFrame) -> Model:
     # The shared estimate of an unknown word is the same in both models, so only its weights matter.
     return Model(
         keys,
-        seen + unknown * shared[:, None],
+        (seen + unknown * shared[:, None]).astype(np.float32),
         unknown,
         pair_keys[pair_order],
         ratios[pair_order].astype(np.float32),
@@ -215,36 +216,36 @@ def fit(texts: DataFrame) -> Model:
     rows = texts.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"), code)
     for_curve = F.pmod(F.xxhash64("code"), F.lit(CURVE_SHARE)) == 0
     model = _language_models(rows.filter(~for_curve))
-    unseen = saved(rows.filter(for_curve).select("text", "toxic"), "toxicity-curve")
-    best = np.inf
-    for passage in PASSAGES:
-        tried = replace(model, passage=passage)
-        known = with_evidence(unseen, tried).select("toxic", "evidence").toPandas()
-        facts, toxic = np.array(known["evidence"].tolist(), np.float64).reshape(-1, FACTS), known["toxic"].to_numpy(np.float64)
-        if not 0 < toxic.sum() < len(toxic):
-            return replace(model, curve=np.array([*np.zeros(FACTS), -np.inf]))
-        tried.curve = _curve(facts, toxic)
-        loss = _loss(facts, toxic, tried.curve)
-        if loss < best:
-            best, chosen = loss, tried
-    return chosen
-
-
-def with_evidence(docs: DataFrame, model: Model, text: str = "text", into: str = "evidence") -> DataFrame:
-    """``docs`` with what ``evidence`` finds in column ``text`` as the array ``into``; a column of that name is replaced."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop(into)
+    held = texts.sparkSession.sparkContext.broadcast(model)
+    known = _judged(rows.filter(for_curve).select("text", "toxic"), held, "text", "evidence", PASSAGES).select("toxic", "evidence").toPandas()
+    held.destroy()
+    facts, toxic = np.array(known["evidence"].tolist(), np.float64).reshape(-1, len(PASSAGES), FACTS), known["toxic"].to_numpy(np.float64)
+    if not 0 < toxic.sum() < len(toxic):
+        return replace(model, curve=np.array([*np.zeros(FACTS), -np.inf]))
+    curves = [_curve(facts[:, n], toxic) for n in range(len(PASSAGES))]
+    best = min(range(len(PASSAGES)), key=lambda n: _loss(facts[:, n], toxic, curves[n]))
+    return replace(model, passage=PASSAGES[best], curve=curves[best])
+
+
+def _judged(docs: DataFrame, held: Broadcast, text: str, into: str, passages: tuple[int, ...]) -> DataFrame:
+    """``docs`` with the evidence of the held model as the array ``into``, for one length of passage after the other."""
     schema = T.StructType([*docs.schema, T.StructField(into, T.ArrayType(T.DoubleType()))])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                found = pa.array(list(evidence(held.value, part.column(text))), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], names=schema.names)
+                found = [evidence(replace(held.value, passage=passage), part.column(text)) for passage in passages]
+                column = pa.array(list(np.concatenate(found, axis=1)), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
 
     return docs.mapInArrow(judge, schema)
 
 
+def with_evidence(docs: DataFrame, model: Model, text: str = "text", into: str = "evidence") -> DataFrame:
+    """``docs`` with what ``evidence`` finds in column ``text`` as the array ``into``; a column of that name is replaced."""
+    return _judged(docs.drop(into), docs.sparkSession.sparkContext.broadcast(model), text, into, (model.passage,))
+
+
 def score(model: Model, facts: str = "evidence") -> Column:
     """The toxicity score, from 0 to 1, of a text with the evidence in column ``facts``."""
     *weights, start = (float(x) for x in model.curve)
