@@ -149,8 +149,9 @@ def pair_evidence(firsts: np.ndarray, counts: np.ndarray, word_shares: np.ndarra
     """
     first, place = np.unique(firsts, return_inverse=True)
     counts = np.column_stack((counts, counts.sum(axis=1)))
-    totals = np.column_stack([np.bincount(place, side, len(first)) for side in counts.T])[place]
-    shares = discounted(counts) / np.maximum(totals, 1)
+    totals = np.column_stack([np.bincount(place, side, len(first)).astype(np.float32) for side in counts.T])
+    shares = discounted(counts).astype(np.float32)
+    shares /= np.maximum(totals, 1)[place]
     rest = 1 - np.column_stack([np.bincount(place, side, len(first)) for side in shares.T])
     both = shares[:, 2] + rest[place, 2] * word_shares
     toxic, ordinary = (np.log(shares[:, side] + rest[place, side] * both) for side in (0, 1))
@@ -170,10 +171,11 @@ def _language_models(rows: DataFrame) -> Model:
     unknown = 1 - seen.sum(axis=0)
     shared = counts.sum(axis=1) / totals.sum()
     # Every pair of the training texts, whose number is bounded. Arrow holds them in a tenth of the memory of rows.
-    known = pairs.toArrow().to_pandas()
-    firsts, seconds = _hashed(known["first"]), _hashed(known["word"])
-    ratios, first, first_ratios = pair_evidence(firsts, _sides(known, ("t", "o")), shared[_found(keys, seconds)[0]] if len(keys) else np.empty(0))
-    pair_keys = _pair(firsts, seconds)
+    known = pairs.toArrow()
+    firsts, seconds = (known[name].to_numpy().view(np.uint64) for name in ("first", "word"))
+    pair_keys, counts = _pair(firsts, seconds), np.column_stack([known[side].to_numpy().astype(np.float32) for side in ("t", "o")])
+    del known
+    ratios, first, first_ratios = pair_evidence(firsts, counts, shared[_found(keys, seconds)[0]] if len(keys) else np.empty(0))
     pair_order = np.argsort(pair_keys)
     # The shared estimate of an unknown word is the same in both models, so only its weights matter.
     return Model(
