@@ -46,9 +46,10 @@ def messages(events: DataFrame) -> DataFrame:
     ``delta``. The role is that of the message's first surviving event. Events
     with equal sequence apply in the order of their kind and text.
     """
-    order = ["sequence", "kind", "text"]
-    later = W.partitionBy("conv_id").orderBy(*order).rowsBetween(1, W.unboundedFollowing)
-    later_here = W.partitionBy("conv_id", "message").orderBy(*order).rowsBetween(1, W.unboundedFollowing)
+    # Newest first, so that what comes later is a running frame and a long conversation takes time in proportion.
+    newest = [F.desc(name) for name in ("sequence", "kind", "text")]
+    later = W.partitionBy("conv_id").orderBy(*newest).rowsBetween(W.unboundedPreceding, -1)
+    later_here = W.partitionBy("conv_id", "message").orderBy(*newest).rowsBetween(W.unboundedPreceding, -1)
     dropped_from = F.min(F.when(F.col("kind") == "regenerate", F.col("message"))).over(later)
     replaced = F.max(F.when(F.col("kind") == "edit", 1)).over(later_here)
     kept = (

@@ -44,11 +44,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """(doc_id, piece, start, length, ids_crc32) of the token ids of every row's text, each text followed by END_ID.
 
     ``vocabulary`` is the folder of the tokenizer's file. ``ids_crc32`` is the
-    checksum of the piece's ids as little-endian 32-bit numbers. A null text counts as empty and has one piece with the end id alone.
+    checksum of the piece's ids as little-endian 32-bit numbers. A null text counts as
+    empty and has one piece with the end id alone. The vocabulary's control string inside
+    a text is its single id, as its own tokenizer has it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(vocabulary, controls=True)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
@@ -140,8 +142,11 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     follow each other without a gap. Full pieces are sequences of their own. All
     other columns stay; repeated rows are packed one by one. No rows give no rows.
     """
-    held = saved(pieces.drop("sequence_id", "offset", "item").withColumn("item", F.monotonically_increasing_id()), "pieces")
-    waiting = held.filter(F.col("length") < capacity).select("item", "length")
+    item = "item"
+    while item in pieces.columns:
+        item += "_"
+    held = saved(pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id()), "pieces")
+    waiting = held.filter(F.col("length") < capacity).select(F.col(item).alias("item"), "length")
     places = []
     for turn in range(ROUNDS):
         parts = max(1, round(waiting.count() / PARTITION_PIECES))
@@ -154,9 +159,9 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             break
         waiting = tried.filter("not final").select("item", "length")
     whole = held.filter(F.col("length") == capacity)
-    single = whole.withColumn("sequence_id", -1 - F.col("item")).withColumn("offset", F.lit(0).cast("long"))
-    found = reduce(DataFrame.unionByName, places)
-    return held.join(found, "item").unionByName(single).drop("item")
+    single = whole.withColumn("sequence_id", -1 - F.col(item)).withColumn("offset", F.lit(0).cast("long"))
+    found = reduce(DataFrame.unionByName, places).withColumnRenamed("item", item)
+    return held.join(found, item).unionByName(single).drop(item)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

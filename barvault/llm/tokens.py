@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 import tiktoken
 
@@ -13,6 +13,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The vocabulary's control string and its id.
+CONTROLS = {"<|endoftext|>": 50256}
+
 
 def vocabulary_folder() -> str:
     """The folder of public vocabularies that the environment variable TOKENIZER_DIR names."""
@@ -20,14 +23,16 @@ def vocabulary_folder() -> str:
 
 
 @cache
-def encoder(folder: str) -> Callable[[str], list[int]]:
+def encoder(folder: str, controls: bool = False) -> Callable[[str], list[int]]:
     """A function from text to token ids, loaded once per Python process from the rank file in ``folder``.
 
-    Strings that look like control tokens are encoded as ordinary text.
+    The control string inside a text is encoded as ordinary text, or with ``controls`` as its own id.
     """
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    special = CONTROLS if controls else {}
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all") if controls else encoding.encode_ordinary
 
 
 def parts_at(text: str, at: int) -> bool:

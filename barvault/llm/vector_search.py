@@ -90,8 +90,8 @@ def _search(queries: pd.DataFrame, trees: pd.DataFrame, k: int) -> pd.DataFrame:
     wanted, own = np.array(queries["vector"].tolist(), np.int64), queries["query_id"].to_numpy(np.int64)
     dim = wanted.shape[1]
     ids, balls, parents = (np.frombuffer(tree[name], np.int64) for name in ("ids", "starts", "parents"))
-    points, balls = np.frombuffer(tree["points"], np.int64).reshape(-1, dim), balls.reshape(-1, 2)
-    centres, radii = np.frombuffer(tree["centres"]).reshape(-1, dim), np.frombuffer(tree["radii"])
+    points, balls = np.frombuffer(tree["points"], np.int64).reshape(len(ids), dim), balls.reshape(-1, 2)
+    centres, radii = np.frombuffer(tree["centres"]).reshape(len(balls), dim), np.frombuffer(tree["radii"])
     lengths = np.sqrt((wanted.astype(np.float64) ** 2).sum(axis=1))
     bounds = wanted @ centres.T + lengths[:, None] * radii
     bounds += 1e-9 * (1 + np.abs(bounds) + lengths[:, None] * radii)  # room for rounding
@@ -126,7 +126,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     Both sides have ``vec_id`` and ``vector``, an array of whole numbers. Ranks
     start at 1; ties go to the smaller vec_id; a query with fewer than ``k``
     partners gets them all. Rows with a null vector or id take no part, and
-    vectors meet only those of their own length. Scores beyond 64 bits are held
+    vectors meet only those of their own length, empty ones with a score of 0. Scores beyond 64 bits are held
     at the limit. No rows on either side give no rows.
     """
     known = F.col("vector").isNotNull() & F.col("vec_id").isNotNull()

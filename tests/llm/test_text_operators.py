@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,21 @@ def test_packing_is_gapless_and_near_its_bound(spark, docs):
     assert (ends - rows["length"] == rows["offset"]).all() and ends.max() <= 1024
 
 
+def test_pieces_have_the_tokenizer_s_ids(spark):
+    """Made-up texts that hold the control string, with a caller's column named like a working one."""
+    plain = Tokenizer.from_file(os.path.join(vocabulary_folder(), "byte_bpe_50k.json"))
+    texts = ["a  <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", "", None, prose(11, 1500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.token_pieces(rows, vocabulary_folder()).withColumn("item", F.lit("kept"))
+    found = {(r.doc_id, r.piece): r for r in packing.packed(pieces).collect()}
+    expected = {}
+    for doc, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        for piece, (start, length) in enumerate(packing.piece_bounds(len(ids))):
+            expected[doc, piece] = (start, length, zlib.crc32(ids[start : start + length].tobytes()), "kept")
+    assert {k: (r.start, r.length, r.ids_crc32, r["item"]) for k, r in found.items()} == expected
+
+
 def test_token_tree_follows_edits():
     encode, rng = encoder(vocabulary_folder()), random.Random(3)
     plain = Tokenizer.from_file(os.path.join(vocabulary_folder(), "byte_bpe_50k.json"))
@@ -154,16 +170,40 @@ def test_chat_log_folds_and_reads_back(spark):
     assert (back[1].n_turns, back[1].loss_chars, back[None].n_turns) == (2, 8, 1)
 
 
-def test_search_equals_brute_force(spark):
+def test_chat_log_equals_a_plain_fold(spark):
+    """Made-up events at random, against a loop that applies them one by one."""
+    rng, log = random.Random(4), []
+    for conv in range(20):
+        for sequence in range(60):
+            kind = rng.choices(["delta", "edit", "regenerate"], [8, 2, 1])[0]
+            log.append((conv, sequence, rng.randint(1, 6), kind, rng.choice(["user", "assistant"]), rng.choice("abcdef")))
+    expected = {}
+    for conv, _, message, kind, role, text in log:
+        turns = expected.setdefault(conv, {})
+        if kind == "regenerate":
+            for dropped in [m for m in turns if m >= message]:
+                del turns[dropped]
+        held = turns.get(message)
+        turns[message] = (role, text) if kind == "edit" or not held else (held[0], held[1] + text)
+    events = spark.createDataFrame(log, "conv_id int, sequence int, message int, kind string, role string, text string")
+    found = {(r.conv_id, r.message): (r.role, r.text) for r in chat.messages(events.repartition(5)).collect()}
+    assert found == {(conv, message): turn for conv, turns in expected.items() for message, turn in turns.items()}
+
+
+@pytest.mark.parametrize("shard_rows", [8192, 100])
+def test_search_equals_brute_force(spark, monkeypatch, shard_rows):
+    """In one shard, and in several that share each query's score to beat. Two vectors are empty, one is null."""
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
     rng = np.random.default_rng(1)
     points = rng.integers(-3, 4, (700, 8))
-    rows = [(i, [int(x) for x in p]) for i, p in enumerate(points)] + [(700, None), (701, [1, 2])]
+    rows = [(i, [int(x) for x in p]) for i, p in enumerate(points)] + [(700, None), (701, [1, 2]), (702, []), (703, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    found = vector_search.nearest(vectors.filter("vec_id < 5"), vectors, 10).collect()
+    found = vector_search.nearest(vectors.filter("vec_id < 5 OR vec_id > 699"), vectors, 10).collect()
+    ranked = {q: [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (*range(5), *range(700, 704))}
     for query in range(5):
         scores = points @ points[query]
-        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != query)[:10]
-        assert [(-r.score, r.vec_id) for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == best
+        assert ranked[query] == sorted((-int(s), i) for i, s in enumerate(scores) if i != query)[:10]
+    assert [ranked[q] for q in range(700, 704)] == [[], [], [(0, 703)], [(0, 702)]]
 
 
 def test_attention_is_causal_and_scores_each_word_once():
