@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.model import BAR_COLUMNS
-from barvault.operators import adjust, analytics, backtests, futures, listings, peers, resample, selection, spans
-from barvault.plans.side_tables import metafile_rows
+from barvault.operators import adjust, analytics, backtests, events, forecasts, futures, listings, peers, resample, selection, spans
+from barvault.plans.side_tables import ACTIONS, metafile_rows
 from barvault.sources import listing, tables
 
 
@@ -143,12 +143,42 @@ def series_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return spans.series_staleness(_bars(spark, folder), tables.source_updates(spark, folder))
 
 
+def _stock_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Split-adjusted daily returns of stocks."""
+    stocks = adjust_splits(spark, folder).filter((F.col("asset_type") == "stock") & (F.col("timeframe") == "1day"))
+    return analytics.daily_returns(stocks)
+
+
 def closest_peers(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock's five closest peers by correlation of split-adjusted daily returns."""
-    stocks = adjust_splits(spark, folder).filter((F.col("asset_type") == "stock") & (F.col("timeframe") == "1day"))
-    return peers.closest_peers(analytics.daily_returns(stocks))
+    return peers.closest_peers(_stock_returns(spark, folder))
+
+
+def event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Average abnormal returns of stocks on the trading days around their splits and ex-dividend dates."""
+    actions = [_metafile(spark, folder, kind).select(F.lit(action).alias("action"), "ticker", "date") for kind, action in ACTIONS.items()]
+    return events.event_study(_stock_returns(spark, folder), actions[0].unionByName(actions[1]))
 
 
 def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly returns of stocks and ETFs by their momentum, on total-return prices."""
     return backtests.momentum_backtest(adjust_dividends(spark, folder))
+
+
+def opening_range_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade of an opening-range breakout on unadjusted one-minute stock bars."""
+    minutes = _bars(spark, folder).filter((F.col("adjustment") == "UNADJUSTED") & (F.col("timeframe") == "1min"))
+    return backtests.opening_range_backtest(selection.regular_hours(minutes, "stock"))
+
+
+def trend_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly profit of trend following per asset type: total-return equities, continuous futures, and the rest as stored."""
+    plain = _bars(spark, folder).filter((F.col("adjustment") == "UNADJUSTED") & F.col("asset_type").isin("index", "fx", "crypto"))
+    columns = ["asset_type", "ticker", "timeframe", "ts", "close"]
+    series = adjust_dividends(spark, folder).select(*columns).unionByName(plain.select(*columns)).filter(F.col("timeframe") == "1day")
+    return backtests.trend_walk_forward(series.unionByName(continuous_futures_ratio(spark, folder).select(*columns)))
+
+
+def range_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily bar's trading range beside its forecast and the mean of the bars before."""
+    return forecasts.range_forecast(_bars(spark, folder))

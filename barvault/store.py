@@ -49,6 +49,7 @@ from barvault.model import (
     LISTING_SCHEMA,
     SPLITS_SCHEMA,
 )
+from barvault.operators.changes import series_changes
 from barvault.operators.selection import check_session, read_bars
 from barvault.operators.spans import catalog_upsert, last_bar, rebuild_catalog
 from barvault.sources.series_files import write_series_files
@@ -67,6 +68,15 @@ JOURNAL_SCHEMA = StructType(
 
 FILINGS_SCHEMA = StructType([StructField("archive_id", LongType()), *(CATALOG_SCHEMA[c] for c in CATALOG_COLUMNS)])
 
+CHANGES_SCHEMA = StructType(
+    [
+        StructField("archive_id", LongType()),
+        *(CATALOG_SCHEMA[c] for c in KEY),
+        *(StructField(name, LongType()) for name in ("added", "removed", "revised", "same")),
+        StructField("first_changed", TimestampType()),
+    ]
+)
+
 REFUSALS_SCHEMA = StructType(
     [
         StructField("archive_id", LongType()),
@@ -318,6 +328,23 @@ class BarStore:
         filed = broadcast_if_small(self.journal().filter(F.col("outcome") == "filed").select("archive_id", "seq"))
         return filings.join(filed, "archive_id").groupBy(*KEY).agg(F.max_by("archive_id", "seq").alias("archive_id"))
 
+    def write_changes(self, archive_id: int, bars: DataFrame) -> None:
+        """Keep what filing ``bars`` changes in each series, just before they replace it.
+
+        An entry of an interrupted filing stays, since that may have replaced some series already.
+        """
+        known = self.read_table("changes", CHANGES_SCHEMA).filter(F.col("archive_id") == archive_id)
+        if known.isEmpty():
+            series = broadcast_if_small(bars.select(*(F.col(k).alias(f"_{k}") for k in KEY)).distinct())
+            held = self.all_bars().join(series, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
+            changes = series_changes(held, bars).withColumn("archive_id", F.lit(archive_id).cast("long"))
+            self._replace("changes", changes.select(*CHANGES_SCHEMA.names), "archive_id")
+
+    def changes(self) -> DataFrame:
+        """What each filed archive changed in the series it brought (columns as in CHANGES_SCHEMA)."""
+        filed = broadcast_if_small(self.journal().filter(F.col("outcome") == "filed").select("archive_id"))
+        return self.read_table("changes", CHANGES_SCHEMA).join(filed, "archive_id", "left_semi").select(*CHANGES_SCHEMA.names)
+
     def write_refusal(self, refusal: DataFrame) -> None:
         """Keep why an archive was refused (columns as in REFUSALS_SCHEMA); a later refusal of it replaces the first."""
         self._replace("refusals", refusal.select(*REFUSALS_SCHEMA.names), "archive_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barvault.functions.frames import work_folder
 from barvault.model import BARS_SCHEMA
 from barvault.operators import peers
-from barvault.operators.backtests import momentum_backtest
+from barvault.operators.backtests import momentum_backtest, opening_range_backtest
 from barvault.plans import analytics
 from barvault.plans.oracles import expected_sql
 from barvault.store import BarStore
@@ -50,6 +50,8 @@ def market(tmp_path_factory):
     texts = texts.set(8, pa.field("is_delisted", pa.bool_())).set(9, pa.field("fetched_at", pa.timestamp("us", "UTC")))
     pq.write_table(pa.Table.from_pylist(archives, texts), folder / "archives.parquet")
     lines = member(1, "T5.txt", ["2031-03-03,4"]) + member(2, "T7_divs.txt", ["2030-12-02,1.5"])
+    # Some pay twice, one on a day between two events of its own, and one too late for ten days after.
+    lines += member(2, "T1_divs.txt", ["2030-10-05,0.5", "2030-10-09,0.25"]) + member(2, "T11_divs.txt", ["2031-01-04,1", "2031-11-28,1"])
     schema = pa.schema([("archive_id", pa.int64()), ("member", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, line)) for line in lines], schema), folder / "metafile_lines.parquet")
     return str(folder)
@@ -78,6 +80,37 @@ def test_tied_peers_rank_by_name(spark):
     }
 
 
+def test_event_study_equals_sql(spark, market):
+    found = analytics.event_study(spark, market)
+    assert_same(found, market, expected_sql()["event_study"])
+    days = {(r.action, r.day): r for r in found.collect()}
+    assert len(days) == 42 and days["dividend", 0].events == 4 and days["dividend", 0].t_stat is not None
+    assert (days["split", 0].events, days["split", 0].t_stat) == (1, None)
+
+
+def test_breakout_by_hand(spark):
+    """A made-up day: a long that its stop ends, the same bar opening nothing, then a short held to the close."""
+    closes = {0: 10, 20: 11, 29: 10.5, 30: 11, 31: 12, 32: 13, 33: 9, 34: 9.5, 35: 8, 36: 7, 37: 6}
+
+    def bar(minute, close, low=None):
+        ts = dt.datetime(2030, 7, 1, 13, 30, tzinfo=UTC) + dt.timedelta(minutes=minute)
+        return (ts, close, close, close if low is None else low, close, 1, None, "stock", "UNADJUSTED", "1min", "MADE")
+
+    rows = [bar(minute, float(close)) for minute, close in closes.items()] + [bar(31, 50.0, 60.0), bar(31, 11.5), bar(32, -1.0)]
+    found = opening_range_backtest(spark.createDataFrame(rows, BARS_SCHEMA)).orderBy("trade").collect()
+    assert [(r.trade, r.side, r.entry_price, r.exit_price, r.reason, round(r.ret, 9)) for r in found] == [
+        (1, "long", 12.0, 9.0, "stop", -0.25),
+        (2, "short", 9.5, 6.0, "close", round(1 - 6 / 9.5, 9)),
+    ]
+    assert opening_range_backtest(spark.createDataFrame(rows[:3], BARS_SCHEMA)).isEmpty()
+
+
+def test_trend_equals_sql(spark, market):
+    found = analytics.trend_walk_forward(spark, market)
+    assert_same(found, market, expected_sql()["trend_walk_forward"])
+    assert found.count() == 1
+
+
 def test_momentum_equals_sql(spark, market):
     found = analytics.momentum_backtest(spark, market)
     assert_same(found, market, expected_sql()["momentum_backtest"])
