@@ -134,23 +134,25 @@ def _hashed(column: pd.Series) -> np.ndarray:
     return column.to_numpy(np.int64).view(np.uint64)
 
 
-def discounted(counts: np.ndarray) -> np.ndarray:
-    """Counts less the absolute discount of each column, from how many of them are one and two."""
-    once, twice = ((counts == n).sum(axis=0) for n in (1, 2))
-    return np.maximum(counts - (once + 1) / (once + 2 * twice + 1), 0)
+def discounts(once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """The absolute discount of counts of which so many are one and two."""
+    return (once + 1) / (once + 2 * twice + 1)
 
 
-def pair_evidence(firsts: np.ndarray, counts: np.ndarray, word_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pair_evidence(
+    firsts: np.ndarray, counts: np.ndarray, word_shares: np.ndarray, off: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What pairs say beyond their words: each pair's log ratio, the different first words, and the ratio of each.
 
     ``counts`` has the toxic and the ordinary count of each pair, ``word_shares`` the
-    share of its second word in all texts. A pair's ratio is relative to that of its
+    share of its second word in all texts, ``off`` the discounts of toxic, ordinary and
+    all counts. Every pair of a first word has to be there. A pair's ratio is relative to that of its
     first word with an unknown second one.
     """
     first, place = np.unique(firsts, return_inverse=True)
     counts = np.column_stack((counts, counts.sum(axis=1)))
     totals = np.column_stack([np.bincount(place, side, len(first)).astype(np.float32) for side in counts.T])
-    shares = discounted(counts).astype(np.float32)
+    shares = np.maximum(counts - off, 0).astype(np.float32)
     shares /= np.maximum(totals, 1)[place]
     rest = 1 - np.column_stack([np.bincount(place, side, len(first)) for side in shares.T])
     both = shares[:, 2] + rest[place, 2] * word_shares
@@ -159,6 +161,17 @@ def pair_evidence(firsts: np.ndarray, counts: np.ndarray, word_shares: np.ndarra
     return toxic - ordinary - ratios[place], first, ratios
 
 
+_PAIRS = pa.schema([("first", pa.int64()), ("word", pa.int64()), ("t", pa.int32()), ("o", pa.int32())])
+
+
+def _sorted(said: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in order and the ratio of each."""
+    held = said.select("hash", "ratio").toArrow()
+    hashes = held["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], held["ratio"].to_numpy()[order]
+
+
 def _language_models(rows: DataFrame) -> Model:
     # Kneser-Ney: an expression counts once for each different word before it, so copies of a text add nothing.
     runs = _runs_of(rows).groupBy("earlier", "first", "word").agg(F.max("toxic").alias("t"), F.max(1 - F.col("toxic")).alias("o"))
@@ -167,23 +180,35 @@ def _language_models(rows: DataFrame) -> Model:
     order = np.argsort(_hashed(words["word"]))
     keys, counts = _hashed(words["word"])[order], _sides(words, ("t", "o"))[order]
     totals = np.maximum(counts.sum(axis=0), 1)
-    seen = discounted(counts) / totals
+    seen = np.maximum(counts - discounts((counts == 1).sum(axis=0), (counts == 2).sum(axis=0)), 0) / totals
     unknown = 1 - seen.sum(axis=0)
     shared = counts.sum(axis=1) / totals.sum()
-    # Every pair of the training texts, whose number is bounded. Arrow holds them in a tenth of the memory of rows.
-    known = pairs.toArrow()
-    firsts, seconds = (known[name].to_numpy().view(np.uint64) for name in ("first", "word"))
-    pair_keys, counts = _pair(firsts, seconds), np.column_stack([known[side].to_numpy().astype(np.float32) for side in ("t", "o")])
-    del known
-    ratios, first, first_ratios = pair_evidence(firsts, counts, shared[_found(keys, seconds)[0]] if len(keys) else np.empty(0))
-    pair_order = np.argsort(pair_keys)
+    sides = (F.col("t"), F.col("o"), F.col("t") + F.col("o"))
+    seldom = np.array(pairs.agg(*(F.count_if(side == n) for n in (1, 2) for side in sides)).first(), np.float64)
+    held = rows.sparkSession.sparkContext.broadcast((keys, shared, discounts(seldom[:3], seldom[3:])))
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the pairs and the first words of a partition say."""
+        keys, shared, off = held.value
+        for part in filter(len, [pa.Table.from_batches(batches, _PAIRS)]):
+            firsts, seconds = (part[name].to_numpy().view(np.uint64) for name in ("first", "word"))
+            counts = np.column_stack([part[side].to_numpy().astype(np.float32) for side in ("t", "o")])
+            ratios, first, first_ratios = pair_evidence(firsts, counts, shared[_found(keys, seconds)[0]], off)
+            for lone, hashes, values in ((False, _pair(firsts, seconds), ratios), (True, first, first_ratios)):
+                columns = [pa.array(np.full(len(hashes), lone)), pa.array(hashes.view(np.int64)), pa.array(values.astype(np.float32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["lone", "hash", "ratio"])
+
+    # The number of pairs is bounded by that of the training texts; the driver gets a hash and a ratio of each.
+    said = saved(pairs.repartition("first").mapInArrow(weighed, "lone boolean, hash long, ratio float"), "toxicity-ratios")
+    pair_keys, ratios, first, first_ratios = (*_sorted(said.filter("NOT lone")), *_sorted(said.filter("lone")))
+    held.destroy()
     # The shared estimate of an unknown word is the same in both models, so only its weights matter.
     return Model(
         keys,
         (seen + unknown * shared[:, None]).astype(np.float32),
         unknown,
-        pair_keys[pair_order],
-        ratios[pair_order].astype(np.float32),
+        pair_keys,
+        ratios,
         first,
         first_ratios,
         np.zeros(FACTS + 1),
