@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from barvault.plans.payloads import dst_edge_bars
 from barvault.sources.payload import damaged_lines, parse_bars, payload_manifest, payload_width
 from tests.builders import archive, frames, member
 
@@ -127,3 +128,15 @@ def test_narrow_archive_lines_lack_a_close(spark):
     )
     assert {r.reason for r in damaged_lines(lines, manifest).collect()} == {"number"}
     assert parse_bars(lines, manifest).count() == 0
+
+
+def test_clock_change_bars_pass_over_damaged_stamps(spark, tmp_path):
+    """Stamps that name no real day, deliberately made up, stand between the hours that matter."""
+    good = ["2030-11-03 01:30:00,40.25,43.25,38.25,40.25", "2030-03-10 02:30:00,40.25,43.25,38.25,40.25"]
+    bad = ["2031-02-30 01:30:00,40.25,43.25,38.25,40.25", "2031-13-45 02:30:00,40.25,43.25,38.25,40.25"]
+    manifest, lines = frames(spark, [archive(1)], member(1, "QXVN_full_30min.txt", bad + good))
+    for name, table in (("archives", manifest), ("payload_lines", lines)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = dst_edge_bars(spark, str(tmp_path)).select("line_no", F.unix_seconds("ts").alias("at")).collect()
+    wanted = {3: dt.datetime(2030, 11, 3, 6, 30, tzinfo=UTC), 4: dt.datetime(2030, 3, 10, 7, 30, tzinfo=UTC)}
+    assert {r.line_no: r.at for r in found} == {n: moment.timestamp() for n, moment in wanted.items()}
