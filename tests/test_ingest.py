@@ -103,6 +103,21 @@ def test_bars_and_side_tables_are_filed_in_one_order(store):
         store.contract_dates()
 
 
+def test_archives_in_a_row_are_filed_together(store, monkeypatch):
+    """One write for all of them, yet a catalog version for each, and the last one's bars in the store."""
+    writes, write = [], BarStore.write_bars
+    monkeypatch.setattr(BarStore, "write_bars", lambda self, bars: writes.append(write(self, bars)))
+    members = {(n, "QORVEX_a.txt"): half_hours(0, n, 10.5 * n) for n in (1, 2, 3, 4)} | {(2, "LUMTAR_a.txt"): half_hours(1, 1)}
+    members |= {(5, "QORVEX_a.txt"): half_hours(0, 3)}
+    before = store.catalog_version()
+    found = run(store, [archive(n) for n in range(1, 6)], members)
+    assert found == {1: ("filed", 2), 2: ("filed", 4), 3: ("filed", 4), 4: ("filed", 5), 5: ("refused_conflict", 0)}
+    assert len(writes) == 1 and store.catalog_version() == before + 4
+    versions = [{r.ticker: r.rows for r in store.catalog(before + n).collect()} for n in (1, 2, 3, 4)]
+    assert versions == [{"QORVEX": 2}, *({"QORVEX": n, "LUMTAR": 1} for n in (3, 4, 5))]
+    assert held(store) == {"QORVEX": [42 + i for i in range(5)], "LUMTAR": [41.25]}
+
+
 def test_a_run_that_dies_between_filing_and_journal_resumes(store, monkeypatch):
     archives = [archive(1), archive(2)]
     members = {(1, "QORVEX_a.txt"): half_hours(0, 3), (2, "QORVEX_b.txt"): half_hours(0, 5), (2, "LUMTAR_b.txt"): half_hours(1, 2)}
