@@ -118,6 +118,20 @@ def test_archives_in_a_row_are_filed_together(store, monkeypatch):
     assert held(store) == {"QORVEX": [42 + i for i in range(5)], "LUMTAR": [41.25]}
 
 
+def test_side_archives_part_runs_of_bar_archives(store, monkeypatch):
+    """Bars before and after the splits are filed in one write each; a refusal is judged by what was filed in the same run."""
+    writes, write = [], BarStore.write_bars
+    monkeypatch.setattr(BarStore, "write_bars", lambda self, bars: writes.append(write(self, bars)))
+    archives = [archive(1), archive(2), archive(3, "splits", "stock"), archive(4), archive(5), archive(6)]
+    members = {(n, "QORVEX_a.txt"): half_hours(0, n) for n in (1, 2, 4, 5)} | {(3, "OMBRIX.txt"): ["2030-06-03,5"], (6, "QORVEX_a.txt"): half_hours(0, 4)}
+    found = run(store, archives, members)
+    assert found == {1: ("filed", 2), 2: ("filed", 3), 3: ("filed", 1), 4: ("filed", 5), 5: ("filed", 6), 6: ("refused_conflict", 0)}
+    assert len(writes) == 2
+    refusal, catalog = store.refusals().first(), store.catalog().first()
+    assert (refusal.held_first, refusal.held_last) == (catalog.first_ts, catalog.last_ts)
+    assert [r.archive_id for r in store.last_filings().collect()] == [5]
+
+
 def test_a_run_that_dies_between_filing_and_journal_resumes(store, monkeypatch):
     archives = [archive(1), archive(2)]
     members = {(1, "QORVEX_a.txt"): half_hours(0, 3), (2, "QORVEX_b.txt"): half_hours(0, 5), (2, "LUMTAR_b.txt"): half_hours(1, 2)}
