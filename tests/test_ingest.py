@@ -118,6 +118,14 @@ def test_archives_in_a_row_are_filed_together(store, monkeypatch):
     assert held(store) == {"QORVEX": [42 + i for i in range(5)], "LUMTAR": [41.25]}
 
 
+def test_archives_in_a_row_take_one_journal_write(store):
+    members = {(n, "QORVEX_a.txt"): half_hours(0, n) for n in (1, 2, 3)}
+    assert run(store, [archive(n) for n in (1, 2, 3)], members) == {n: ("filed", n + 1) for n in (1, 2, 3)}
+    journal = store.journal()
+    assert [(r.archive_id, r.seq, r.rows) for r in journal.orderBy("seq").collect()] == [(n, n - 1, n + 1) for n in (1, 2, 3)]
+    assert len(journal.inputFiles()) == 1
+
+
 def test_side_archives_part_runs_of_bar_archives(store, monkeypatch):
     """Bars before and after the splits are filed in one write each; a refusal is judged by what was filed in the same run."""
     writes, write = [], BarStore.write_bars
