@@ -140,6 +140,17 @@ def test_side_archives_part_runs_of_bar_archives(store, monkeypatch):
     assert [r.archive_id for r in store.last_filings().collect()] == [5]
 
 
+def test_side_archives_share_the_writes_of_the_bar_archives_around_them(store):
+    """However often splits part the bar archives, the store notes, catalogs and journals all of them at once."""
+    archives = [archive(n, "splits", "stock") if n % 2 else archive(n) for n in range(1, 7)]
+    members = {(n, "OMBRIX.txt"): [f"2030-06-0{n},5"] for n in (1, 3, 5)} | {(n, "QORVEX_a.txt"): half_hours(0, n) for n in (2, 4, 6)}
+    assert run(store, archives, members) == {n: ("filed", 1 if n % 2 else n + 1) for n in range(1, 7)}
+    assert [r.archive_id for r in store.journal().orderBy("seq").collect()] == [1, 2, 3, 4, 5, 6]
+    assert [len(store.read_table(t, s).inputFiles()) for t, s in (("journal", "seq int"), ("accepted", "archive_id long"))] == [1, 1]
+    assert [r.date.day for r in store.splits().collect()] == [5] and len(held(store)["QORVEX"]) == 7
+    assert store.catalog_version() == 3
+
+
 def test_a_run_that_dies_between_filing_and_journal_resumes(store, monkeypatch):
     archives = [archive(1), archive(2)]
     members = {(1, "QORVEX_a.txt"): half_hours(0, 3), (2, "QORVEX_b.txt"): half_hours(0, 5), (2, "LUMTAR_b.txt"): half_hours(1, 2)}
